@@ -39,12 +39,17 @@ class Acquisition:
     at once (the results carry ``run_key``). ``char_limit`` and
     ``max_variants`` shape the search variants; ``use_jp_names=False`` and
     ``force_job_suffix=True`` give the retry flavour of the variants.
+    ``responses`` replaces the landed responses (a streaming job passes what
+    has landed so far) and ``only_stores`` limits the stores computed.
     """
 
     def __init__(self, tables: Tables, run_key: str | None = None, *, char_limit: int = 150,
                  max_variants: int = 5, use_jp_names: bool = True, force_job_suffix: bool | None = None,
-                 passes: tuple[int, ...] | None = None):
+                 passes: tuple[int, ...] | None = None, responses: DataFrame | None = None,
+                 only_stores: DataFrame | None = None):
         self.tables = tables
+        self._responses = responses
+        self._only_stores = only_stores
         self.run_key = run_key
         self.char_limit = char_limit
         self.max_variants = max_variants
@@ -66,6 +71,8 @@ class Acquisition:
     def run_stores(self) -> DataFrame:
         """Valid stores of each run with their ranked variants and base query."""
         stores = roster.stores_of_runs(self.valid_stores, self.runs)
+        if self._only_stores is not None:
+            stores = stores.join(self._only_stores.select("run_key", "store_idx"), ["run_key", "store_idx"], "left_semi")
         forced = F.col("force_job_suffix") if self.force_job_suffix is None else F.lit(self.force_job_suffix)
         arr = search_terms.query_variant_array(
             stores, self.char_limit, self.max_variants, use_jp_names=self.use_jp_names, force_job_suffix=forced)
@@ -80,7 +87,8 @@ class Acquisition:
     @cached_property
     def responses(self) -> DataFrame:
         """De-duplicated responses of the selected run(s), with the run's result limit."""
-        r = filter_run(self.tables.responses, self.run_key)
+        source = self._responses if self._responses is not None else self.tables.responses
+        r = filter_run(source, self.run_key)
         if self.passes is not None:
             r = r.filter(F.col("pass_no").isin(*self.passes))
         limits = self.runs.select("run_key", (F.col("pages") * F.col("limit_per_query")).cast("int").alias("result_limit"))

@@ -1,0 +1,35 @@
+"""DuckDB SQL stating what some jobs return, over the tables registered as views.
+
+These are independent statements of the same results, used by the tests to
+check the Spark jobs; they are not used by the jobs themselves.
+"""
+
+# Detail-page URLs fetched more than once per run.
+DUPLICATE_DETAIL_FETCHES = """
+SELECT run_key, url, count(*) AS fetches, count(*) FILTER (WHERE html IS NULL) AS failed,
+       count(*) - 1 AS wasted, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM detail_pages GROUP BY run_key, url HAVING count(*) > 1
+"""
+
+# Export rows whose trimmed status is the error label.
+EXTRACT_ERROR_ROWS = """
+SELECT export_row, store_code, company_name, store_name, city_ward_name
+FROM prior_export
+WHERE regexp_replace(status, '^[\\s\\x{3000}]+|[\\s\\x{3000}]+$', '', 'g') = 'エラー'
+"""
+
+# Searches and HTTP attempts per run.
+API_USAGE = """
+WITH r AS (SELECT DISTINCT * FROM search_responses)
+SELECT a.run_key,
+       coalesce((SELECT count(*) FROM (SELECT DISTINCT row_index, pass_no, variant_rank FROM r WHERE r.run_key = a.run_key)), 0) AS variants_tried,
+       coalesce((SELECT count(DISTINCT response_id) FROM r WHERE r.run_key = a.run_key), 0) AS http_attempts,
+       a.pages, a.limit_per_query
+FROM acquisition_runs a
+"""
+
+QUERIES = {
+    "duplicate_detail_fetches": DUPLICATE_DETAIL_FETCHES,
+    "extract_error_rows": EXTRACT_ERROR_ROWS,
+    "api_usage": API_USAGE,
+}

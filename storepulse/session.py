@@ -90,3 +90,21 @@ def materialize(df):
             raise RuntimeError("spark.checkpoint.dir is not set; storepulse needs a shared folder")
         sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Session settings every storepulse job relies on.
+
+    Sets the session time zone to UTC (published times are UTC), allows the
+    Shift-JIS charset for roster files, and makes sure a checkpoint folder
+    is known: the cluster's ``spark.checkpoint.dir`` when set, else a folder
+    under the SQL warehouse location, which is shared storage as well.
+    """
+    apply_session_defaults(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = warehouse.rstrip("/") + "/_storepulse_checkpoints"
+        spark.sparkContext.setCheckpointDir(configured)
+    return spark
