@@ -22,6 +22,7 @@ from storepulse.functions.text import clean, let, strip
 from storepulse.functions.titles import clean_title
 from storepulse.functions.urls import is_job_link, resolve_listing_url
 from storepulse.operators import html_parse
+from storepulse.session import spread
 
 DEFAULT_JSON_LIMIT = 20
 # Body-error phrases of the JSON provider that mean "no results" rather than failure.
@@ -82,6 +83,7 @@ def listings_from_json(responses: DataFrame, limit: int | Column = DEFAULT_JSON_
     jobs = ok_responses(responses, "json").select(
         "response_id", *keep, F.posexplode(F.slice(json_listing_array(F.col("body")), F.lit(1), lim)).alias("pos", "j")
     )
+    jobs = jobs.dropDuplicates(["response_id", "pos"])
     j = F.col("j")
     url = F.coalesce(
         clean(F.get(j["related_links"], 0)["link"]), clean(j["link"]), clean(F.get(j["apply_options"], 0)["link"])
@@ -107,17 +109,19 @@ def parsed_search_pages(responses: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     The page content and the ``keep`` columns enter the pass; the content is
     dropped there and the rest rides along, so no join follows.
     """
-    pages = ok_responses(responses, "html").select(
+    pages = spread(ok_responses(responses, "html").select(
         "response_id", search_page_content(F.col("body")).alias("content"), *keep
-    )
+    ))
     out = StructType(SEARCH_PAGE_SPARK_SCHEMA.fields + [pages.schema[c] for c in keep])
     return pages.mapInArrow(html_parse.map_search_pages, out)
 
 
 def anchors(responses: DataFrame) -> DataFrame:
     """Every anchor of every HTML search page with its resolved URL and job-link flag."""
-    return parsed_search_pages(responses).select("response_id", F.explode("anchors").alias("a")).select(
-        "response_id", F.col("a.anchor_pos").alias("pos"), F.col("a.href").alias("href"),
+    exploded = parsed_search_pages(responses).select("response_id", F.explode("anchors").alias("a")).select(
+        "response_id", F.col("a.anchor_pos").alias("pos"), "a").dropDuplicates(["response_id", "pos"])
+    return exploded.select(
+        "response_id", "pos", F.col("a.href").alias("href"),
         resolve_listing_url(F.col("a.href_unescaped")).alias("url"),
         is_job_link(F.col("a.href")).alias("is_job_link"),
     )
@@ -148,7 +152,9 @@ def listings_from_html(responses: DataFrame, keep: tuple[str, ...] = ()) -> Data
     """
     extra = tuple(dict.fromkeys(("location",) + tuple(keep)))
     pages = parsed_search_pages(responses, extra)
-    exploded = pages.select("response_id", *extra, F.posexplode(html_listing_array(F.col("anchors"))).alias("pos", "a"))
+    exploded = pages.select(
+        "response_id", *extra, F.posexplode(html_listing_array(F.col("anchors"))).alias("pos", "a")
+    ).dropDuplicates(["response_id", "pos"])
     a = F.col("a")
     company = clean(F.regexp_replace(strip(a["title_attr"]), APPLY_PREFIX_PATTERN, ""))
     return exploded.select(

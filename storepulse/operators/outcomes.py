@@ -42,10 +42,12 @@ STATUS_OF = {"hit": "success", "error": "error", "pending": "pending"}
 # ------------------------------------------------------------------ J4 / J5
 
 def enrichment_targets(html_listings: DataFrame, limit: Column) -> DataFrame:
-    """The first ``limit`` listings with a usable URL per response (detail pages to fetch)."""
-    usable = html_listings.filter(F.col("url").isNotNull())
-    w = Window.partitionBy("response_id").orderBy("pos")
-    return usable.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= limit).drop("_rank")
+    """The first ``limit`` listings with a usable URL per response (detail pages to fetch).
+
+    HTML listings keep only anchors with a resolved URL and are numbered from
+    0 in page order, so the targets are simply those with ``pos < limit``.
+    """
+    return html_listings.filter(F.col("url").isNotNull() & (F.col("pos") < limit))
 
 
 def enrich_listings(html_listings: DataFrame, enrichment: DataFrame) -> DataFrame:
@@ -56,14 +58,10 @@ def enrich_listings(html_listings: DataFrame, enrichment: DataFrame) -> DataFram
     page counts as empty. After dropping untitled rows the first
     ``result_limit`` per response are kept, with their original ``pos``.
     """
-    targets = enrichment_targets(html_listings, F.col("result_limit")).select("response_id", "pos", F.lit(True).alias("_target"))
     page = enrichment.select("run_key", "url", *[F.col(c).alias("page_" + c) for c in (
         "title", "company", "location", "salary", "description", "posted_date", "job_type", "minimum_qualifications")])
-    joined = (
-        html_listings.join(targets, ["response_id", "pos"], "left")
-        .join(page, ["run_key", "url"], "left")
-    )
-    tgt = F.coalesce(F.col("_target"), F.lit(False))
+    tgt = F.col("url").isNotNull() & (F.col("pos") < F.col("result_limit"))
+    joined = html_listings.join(page, ["run_key", "url"], "left")
 
     def pg(c: str) -> Column:
         return F.when(tgt, clean(F.col("page_" + c)))
@@ -101,7 +99,6 @@ def enrich_listings(html_listings: DataFrame, enrichment: DataFrame) -> DataFram
 def classify_attempts(responses: DataFrame, listing_counts: DataFrame) -> DataFrame:
     """Each landed attempt as hit, empty, error or retry, with its error text."""
     counts = listing_counts.select("response_id", F.col("listings").alias("_n"))
-    r = responses.join(counts, "response_id", "left")
     status = F.col("http_status")
     n = F.coalesce(F.col("_n"), F.lit(0))
     body_err = body_error(F.col("body"))
@@ -115,6 +112,21 @@ def classify_attempts(responses: DataFrame, listing_counts: DataFrame) -> DataFr
     html_outcome = F.when(status == 200, F.when(n > 0, "hit").otherwise("empty")).otherwise("retry")
     message = F.coalesce(F.when(F.length(body_err) > 0, body_err), F.col("error"),
                          F.when(status.isNotNull(), F.concat(F.lit("HTTP "), status.cast("string"))))
+    small = responses.select(
+        *REQUEST_KEY, "provider_rank", "attempt_no", "response_id", "received_at", "http_status",
+        F.when(status == 200, body_err).alias("_err"), F.length(body_err).alias("_err_len"), body_err.alias("_body_err"),
+        "error",
+    ).dropDuplicates(["response_id"])
+    r = small.join(counts, "response_id", "left")
+    err = F.col("_err")
+    json_outcome = (
+        F.when(status == 200, F.when(err.isNotNull(), F.when(is_no_result_error(err), "empty").otherwise("error"))
+               .when(n > 0, "hit").otherwise("empty"))
+        .when((status >= 400) & (status < 500), "error")
+        .otherwise("retry")
+    )
+    message = F.coalesce(F.when(F.col("_err_len") > 0, F.col("_body_err")), F.col("error"),
+                         F.when(status.isNotNull(), F.concat(F.lit("HTTP "), status.cast("string"))))
     return r.select(
         *REQUEST_KEY, "provider_rank", "attempt_no", "response_id", "received_at",
         F.when(F.col("provider") == "json", json_outcome).otherwise(html_outcome).alias("attempt_outcome"),

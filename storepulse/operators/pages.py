@@ -29,6 +29,7 @@ from storepulse.functions.media import MEDIA_RULES
 from storepulse.functions.text import clean, collapse_spaces, let, strip
 from storepulse.functions.titles import GENERIC_TITLES, is_generic_title
 from storepulse.operators import html_parse
+from storepulse.session import spread
 
 PAGE_SPARK_SCHEMA = from_arrow_schema(html_parse.PAGE_SCHEMA)
 ENRICHMENT_FIELDS = ("title", "company", "location", "salary", "description", "posted_date",
@@ -69,7 +70,7 @@ def parsed_pages(detail_pages: DataFrame) -> DataFrame:
     The page is parsed where it was read; run, URL and fetch time ride along
     through the Arrow pass, so no join or shuffle follows it.
     """
-    pages = detail_pages.filter(F.col("html").isNotNull()).select("fetch_id", "html", "run_key", "url", "fetched_at")
+    pages = spread(detail_pages.filter(F.col("html").isNotNull()).select("fetch_id", "html", "run_key", "url", "fetched_at"))
     out = StructType(PAGE_SPARK_SCHEMA.fields + [pages.schema[c] for c in ("run_key", "url", "fetched_at")])
     return pages.mapInArrow(html_parse.map_detail_pages, out)
 

@@ -121,7 +121,7 @@ class Acquisition:
         """Listings as published: enriched HTML listings and limited JSON listings."""
         html = outcomes.enrich_listings(self.html_listings, self.enrichment).withColumn("provider", F.lit("html"))
         js = self.raw_listings.filter(F.col("provider") == "json").withColumn("salary", F.lit(None).cast("string"))
-        return materialize(html.select(*LISTING_COLUMNS).unionByName(js.select(*LISTING_COLUMNS)))
+        return materialize(html.select(*LISTING_COLUMNS).unionByName(js.select(*LISTING_COLUMNS)), "listings")
 
     @cached_property
     def listing_counts(self) -> DataFrame:
@@ -144,7 +144,8 @@ class Acquisition:
     @cached_property
     def latest_outcomes(self) -> DataFrame:
         mp = self.runs.select("run_key", "max_passes")
-        return materialize(outcomes.latest_pass_outcomes(self.pass_outcomes.join(mp, "run_key"), F.col("max_passes")))
+        return materialize(outcomes.latest_pass_outcomes(self.pass_outcomes.join(mp, "run_key"), F.col("max_passes")),
+                           "outcomes")
 
     @cached_property
     def hit_listings(self) -> DataFrame:

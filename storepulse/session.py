@@ -76,20 +76,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir() or fallback
 
 
-def materialize(df):
-    """Cut lineage by checkpointing into the session's shared checkpoint folder.
+def materialize(df, purpose: str = "stage"):
+    """Cut lineage by writing ``df`` as Parquet under the shared checkpoint folder and reading it back.
 
-    Used between the stages of a run (listings, outcomes) so that later
-    stages plan against a stored table and a lost executor never re-runs
-    the HTML pass. The folder comes from ``spark.checkpoint.dir``.
+    Used between the stages of a run (listings, outcomes): later stages plan
+    against a stored table, the data is computed once, and a lost executor
+    never re-runs the HTML pass. Each call writes a fresh folder.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set; storepulse needs a shared folder")
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = shared_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -108,3 +105,15 @@ def prepare(spark: SparkSession) -> SparkSession:
             configured = warehouse.rstrip("/") + "/_storepulse_checkpoints"
         spark.sparkContext.setCheckpointDir(configured)
     return spark
+
+
+def spread(df, min_partitions: int | None = None):
+    """Repartition only when a scan has fewer splits than the cluster has cores.
+
+    A few large files already give thousands of splits, and then nothing is
+    shuffled; a small single-file table would otherwise be parsed by one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

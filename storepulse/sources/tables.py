@@ -50,8 +50,13 @@ class Tables:
 
     @cached_property
     def responses(self) -> DataFrame:
-        """Search responses with re-landed copies removed (one row per response_id)."""
-        return self.raw_responses.dropDuplicates(["response_id"])
+        """Search responses as landed.
+
+        Re-landed copies are exact copies (same ``response_id``). They are not
+        removed here, since that would shuffle every body; each job removes
+        them after projecting its rows down to small columns.
+        """
+        return self.raw_responses
 
     @cached_property
     def detail_pages(self) -> DataFrame:
