@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.text import clean, strip
 from storepulse.operators.ordinal import with_ordinal
+from storepulse.operators.roster import sql_trimmed
 from storepulse.operators.reports import EXPORT_TIME_FORMAT, STATUS_LABELS, status_label
 
 ERROR_LABEL = STATUS_LABELS["error"]
@@ -25,6 +26,27 @@ MERGE_COLUMNS = ("store_code", "store_name", "city_ward_name", "company_name", "
                  "acquisition_date_and_time", "has_job_listing", "job_count", "job_title", "job_url", "status")
 
 
+# Reference statement of extract_error_rows in DuckDB SQL over prior_export.
+EXTRACT_ERROR_ROWS_SQL = f"""
+SELECT export_row, store_code, company_name, store_name, city_ward_name
+FROM prior_export
+WHERE {sql_trimmed("status")} = '{ERROR_LABEL}'
+"""
+
+# Reference statement of sanitize_error_rows in DuckDB SQL over prior_export.
+SANITIZE_ERROR_ROWS_SQL = f"""
+WITH e AS (
+  SELECT export_row, {", ".join(f"{sql_trimmed(c)} AS {c}" for c in IDENTITY)}
+  FROM ({EXTRACT_ERROR_ROWS_SQL})),
+k AS (SELECT * FROM e WHERE store_code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY store_code ORDER BY export_row) = 1),
+c AS (SELECT count(*) FILTER (WHERE store_code IS NULL) AS empty_ids,
+             count(store_code) - count(DISTINCT store_code) AS duplicate_ids FROM e)
+SELECT k.export_row, k.store_code, k.company_name, k.store_name, k.city_ward_name, c.empty_ids, c.duplicate_ids
+FROM c LEFT JOIN k ON true
+"""
+
+
 def is_error_row(status) -> F.Column:
     return F.coalesce(strip(status) == ERROR_LABEL, F.lit(False))
 

@@ -34,6 +34,18 @@ FAILED_QUERIES_PER_BATCH = 15
 FAILED_QUERY_CHARS = 500
 
 
+# Reference statement of api_usage in DuckDB SQL over search_responses and acquisition_runs.
+API_USAGE_SQL = """
+WITH r AS (SELECT DISTINCT run_key, response_id, row_index, pass_no, variant_rank FROM search_responses)
+SELECT a.run_key,
+       coalesce((SELECT count(*) FROM (SELECT DISTINCT row_index, pass_no, variant_rank FROM r
+                                      WHERE r.run_key = a.run_key)), 0) AS variants_tried,
+       coalesce((SELECT count(DISTINCT response_id) FROM r WHERE r.run_key = a.run_key), 0) AS http_attempts,
+       a.pages, a.limit_per_query
+FROM acquisition_runs a
+"""
+
+
 def status_label(status):
     """Japanese label of a status; unknown values pass through."""
     out = status

@@ -20,6 +20,63 @@ VALUE_COLUMNS = (
 REASON_BLANK = "blank_or_invalid_value"
 REASON_DUPLICATE = "duplicate"
 
+# The characters a trim removes: every character Python counts as white space
+# (Unicode spaces, U+3000, line breaks and the separators U+001C-U+001F).
+SPACE_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
+def sql_trimmed(column: str) -> str:
+    """DuckDB expression: the column trimmed of white space, NULL when empty."""
+    return f"nullif(trim({column}, '{SPACE_CHARS}'), '')"
+
+
+# Reference statements of the roster jobs in DuckDB SQL over a view named
+# store_roster; tests run them beside the Spark jobs and compare the rows.
+CHECKED_LINES_SQL = f"""
+SELECT row_index, source_file, source_schema,
+       {", ".join(f"{sql_trimmed(c)} AS {c}" for c in VALUE_COLUMNS)}
+FROM store_roster
+WHERE coalesce({", ".join(VALUE_COLUMNS)}) IS NOT NULL
+"""
+
+VALIDATE_STORES_SQL = f"""
+SELECT row_index, source_file, store_code,
+       CASE WHEN lower(company_name) = 'nan' THEN NULL ELSE company_name END AS company_name,
+       store_name, city_ward_name, store_name_jp, city_ward_name_jp,
+       CASE WHEN store_name IS NULL OR lower(store_name) = 'nan'
+              OR city_ward_name IS NULL OR lower(city_ward_name) = 'nan'
+            THEN '{REASON_BLANK}' END AS reason
+FROM ({CHECKED_LINES_SQL})
+"""
+
+DEDUPE_STORES_SQL = f"""
+SELECT row_index, source_file, store_idx,
+       CASE WHEN row_index = store_idx THEN 'valid' ELSE 'skipped' END AS status,
+       CASE WHEN row_index <> store_idx THEN '{REASON_DUPLICATE}' END AS reason
+FROM (
+  SELECT row_index, source_file,
+         min(row_index) OVER (PARTITION BY source_file, lower(store_code), lower(store_name), lower(city_ward_name))
+           AS store_idx
+  FROM ({VALIDATE_STORES_SQL}) WHERE reason IS NULL)
+"""
+
+VALIDATION_LOG_SQL = f"""
+SELECT t.row_index, t.source_file, t.store_name, t.city_ward_name, t.business_type, t.corporate_number,
+       t.store_name_jp, t.city_ward_name_jp,
+       CASE WHEN d.status = 'valid' THEN 'valid' ELSE 'skipped' END AS validation_status,
+       coalesce(v.reason, d.reason) AS validation_reason
+FROM ({CHECKED_LINES_SQL}) t
+JOIN ({VALIDATE_STORES_SQL}) v USING (row_index)
+LEFT JOIN ({DEDUPE_STORES_SQL}) d USING (row_index)
+"""
+
+# Valid stores (the kept line of each store) with their trimmed values.
+VALID_STORES_SQL = f"""
+SELECT v.row_index AS store_idx, v.*
+FROM ({VALIDATE_STORES_SQL}) v JOIN ({DEDUPE_STORES_SQL}) d USING (row_index)
+WHERE d.status = 'valid'
+"""
+
 
 def non_empty_lines(roster: DataFrame) -> DataFrame:
     """Roster lines with at least one non-NULL value cell."""

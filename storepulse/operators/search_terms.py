@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.places import brand_alias, cut, search_location
+from storepulse.functions.places import BRAND_ALIASES, brand_alias, cut, search_location
+from storepulse.operators.roster import VALID_STORES_SQL, sql_trimmed
 from storepulse.functions.text import clean, clean_not_nan, let, strip
 
 # Default search suffixes ("job openings", "part-time job", then English), in order.
@@ -27,6 +28,23 @@ SEARCH_URL_PREFIX = "https://www.google.co.jp/search?q="
 SEARCH_URL_SUFFIX = "&ibp=htl;jobs&hl=ja&gl=jp"
 
 
+# Reference statement of base_queries (default limit) in DuckDB SQL over store_roster.
+BASE_QUERIES_SQL = f"""
+SELECT store_idx,
+       CASE WHEN length(q) > {MAX_QUERY_CHARS} THEN {sql_trimmed(f"substring(q, 1, {MAX_QUERY_CHARS})")} ELSE q END
+         AS base_query
+FROM (SELECT store_idx, {sql_trimmed("concat_ws(' ', store_name, city_ward_name)")} AS q FROM ({VALID_STORES_SQL}))
+"""
+
+# Reference statement of tag_brands in DuckDB SQL over store_roster.
+TAG_BRANDS_SQL = f"""
+SELECT store_idx,
+       CASE {" ".join(f"WHEN contains(lower(store_name), '{token}') THEN '{alias}'" for token, alias in BRAND_ALIASES)}
+       END AS brand_alias
+FROM ({VALID_STORES_SQL})
+"""
+
+
 def clamp_limit(char_limit: int) -> int:
     return min(MAX_QUERY_CHARS, max(1, int(char_limit)))
 
