@@ -163,10 +163,12 @@ def batch_outcomes(feed: DataFrame, runs: DataFrame, max_queries: int = FAILED_Q
     )
 
 
-def format_export(store_results: DataFrame) -> DataFrame:
+def format_export(store_results: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The published layout: Japanese labels, ISO-8601 UTC time with milliseconds, board marks.
 
-    The session time zone must be UTC (``storepulse.session`` sets it).
+    ``keep`` columns (such as run_key and pass_no, used to order and
+    partition the written file) follow the published ones. The session time
+    zone must be UTC (``storepulse.session`` sets it).
     """
     def mark(c):
         return F.when(F.col(c), F.lit(LISTED_MARK)).otherwise(F.lit(""))
@@ -178,4 +180,5 @@ def format_export(store_results: DataFrame) -> DataFrame:
         mark("indeed_listed").alias("indeed_listed"), mark("baitoru_listed").alias("baitoru_listed"),
         mark("mynavi_baito_listed").alias("mynavi_baito_listed"),
         "other_media_count", "job_title", "job_url", "job_type", status_label(F.col("status")).alias("status"),
+        *keep,
     )

@@ -139,13 +139,15 @@ class Acquisition:
 
     @cached_property
     def pass_outcomes(self) -> DataFrame:
-        return outcomes.first_hit_per_store(self.run_stores, self.variant_outcomes, self.responses)
+        """Outcome of every store and pass, stored once: the final outcomes, the
+        processing log, dead letters, resume order and request waves all read it."""
+        return materialize(outcomes.first_hit_per_store(self.run_stores, self.variant_outcomes, self.responses),
+                           "pass_outcomes")
 
     @cached_property
     def latest_outcomes(self) -> DataFrame:
         mp = self.runs.select("run_key", "max_passes")
-        return materialize(outcomes.latest_pass_outcomes(self.pass_outcomes.join(mp, "run_key"), F.col("max_passes")),
-                           "outcomes")
+        return outcomes.latest_pass_outcomes(self.pass_outcomes.join(mp, "run_key"), F.col("max_passes"))
 
     @cached_property
     def hit_listings(self) -> DataFrame:

@@ -24,12 +24,15 @@ def search_requests_of_runs(tables: Tables, run_key: str | None = None) -> DataF
     return search_terms.run_search_requests(roster.stores_of_runs(acq.valid_stores, acq.runs))
 
 
+SUMMARY_COLUMNS = (
+    "run_key", "total_input_records", "valid_records", "skipped_records", "success_records",
+    "no_result_records", "error_records", "pending_records", "api_requests", "success_rate")
+
+
 def run_summary(acq: Acquisition) -> DataFrame:
     """One summary row per run (inputs, validation, statuses, searches, success rate)."""
     summary = reports.run_summary(acq.tables.roster, acq.runs, acq.store_results, acq.responses)
-    return summary.select(
-        "run_key", "total_input_records", "valid_records", "skipped_records", "success_records",
-        "no_result_records", "error_records", "pending_records", "api_requests", "success_rate")
+    return summary.select(*SUMMARY_COLUMNS)
 
 
 def acquisition_run(tables: Tables, out_dir: str, run_key: str | None = None) -> DataFrame:
@@ -46,17 +49,19 @@ def acquisition_run(tables: Tables, out_dir: str, run_key: str | None = None) ->
     files = acq.runs.select(F.col("roster_path").alias("source_file"))
     roster.validation_log(tables.roster).join(files, "source_file", "left_semi").write.mode("overwrite").parquet(
         os.path.join(out_dir, "validation_log"))
-    results = acq.store_results_full.select(*acq.store_results.columns, "pass_no")
-    results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_key").parquet(
-        os.path.join(out_dir, "store_results"))
+    results_dir = os.path.join(out_dir, "store_results")
+    acq.store_results_full.select(*acq.store_results.columns, "pass_no").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("run_key").parquet(results_dir)
+    # Every later output reads the stored results instead of recomputing them.
+    results = tables.spark.read.parquet(results_dir).join(acq.runs.select("run_key"), "run_key", "left_semi")
     log = reports.processing_log(acq.pass_outcomes, acq.listing_counts)
     log.write.mode("overwrite").parquet(os.path.join(out_dir, "processing_log"))
     log.filter(F.col("in_error_list")).write.mode("overwrite").parquet(os.path.join(out_dir, "error_list"))
-    export = reports.format_export(results).join(results.select("store_idx", "run_key", "pass_no"), "store_idx")
+    export = reports.format_export(results, keep=("run_key", "pass_no"))
     exports.write_export(export, os.path.join(out_dir, "export"))
     dead = recovery.update_dead_letters(read_dead_letters(tables.dead_letter_lines), acq.pass_outcomes, acq.run_stores)
     exports.replace_table(dead.join(acq.runs.select("run_key"), "run_key", "left_semi"), os.path.join(out_dir, "dead_letters"))
-    summary = run_summary(acq)
+    summary = reports.run_summary(tables.roster, acq.runs, results, acq.responses).select(*SUMMARY_COLUMNS)
     history.append_run_history(history.history_rows(summary, acq.runs), os.path.join(out_dir, "run_history"))
     return summary
 
@@ -75,9 +80,7 @@ def export_round_trip(tables: Tables, out_dir: str) -> DataFrame:
     """Write the published export, validation log and processing log, and read the export back."""
     acq = Acquisition(tables)
     results = acq.store_results_full.select(*acq.store_results.columns, "pass_no")
-    export = reports.format_export(results)
-    exports.write_export(export.join(results.select("store_idx", "pass_no", "run_key"), "store_idx"),
-                         os.path.join(out_dir, "export"))
+    exports.write_export(reports.format_export(results, keep=("run_key", "pass_no")), os.path.join(out_dir, "export"))
     exports.write_csv_with_bom(roster.validation_log(tables.roster), os.path.join(out_dir, "validation_log", "csv"))
     roster.validation_log(tables.roster).write.mode("overwrite").parquet(os.path.join(out_dir, "validation_log", "parquet"))
     log = reports.processing_log(acq.pass_outcomes, acq.listing_counts)
