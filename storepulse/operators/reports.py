@@ -46,6 +46,23 @@ FROM acquisition_runs a
 """
 
 
+# Reference statement of batch_outcomes in DuckDB SQL over outcome_feed and acquisition_runs.
+BATCH_OUTCOMES_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (feed_id) * FROM outcome_feed WHERE pass_no = 1),
+s AS (SELECT run_key, row_index, row_number() OVER (PARTITION BY run_key ORDER BY row_index) - 1 AS ordinal
+      FROM (SELECT DISTINCT run_key, row_index FROM e)),
+k AS (SELECT e.*, CAST(floor(s.ordinal / a.batch_size) + 1 AS INTEGER) AS bnum
+      FROM e JOIN s USING (run_key, row_index) JOIN acquisition_runs a USING (run_key))
+SELECT run_key, bnum AS batch_num, run_key || '-batch-' || lpad(CAST(bnum AS VARCHAR), 4, '0') AS label,
+       count(*) FILTER (WHERE status = 'success') AS success,
+       count(*) FILTER (WHERE status = 'no_result') AS no_result,
+       count(*) FILTER (WHERE status = 'error') AS error,
+       coalesce((list(substring(query_string, 1, {FAILED_QUERY_CHARS}) ORDER BY row_index, feed_id)
+                 FILTER (WHERE status = 'error'))[1:{FAILED_QUERIES_PER_BATCH}], []) AS failed_queries
+FROM k GROUP BY run_key, bnum
+"""
+
+
 def status_label(status):
     """Japanese label of a status; unknown values pass through."""
     out = status
