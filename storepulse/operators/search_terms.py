@@ -45,6 +45,43 @@ FROM ({VALID_STORES_SQL})
 """
 
 
+# Reference statement of expand_query_variants (default settings) in DuckDB SQL over store_roster.
+# Prefix groups in order: Japanese names (or brand alias and Japanese city), name and city, name,
+# then with a brand alias 'city alias' and 'alias city'; each crossed with every suffix, then the
+# plain 'name city'; first occurrence of a string wins and the first five are kept.
+_SQL_BRAND = "CASE " + " ".join(
+    f"WHEN contains(lower(store_name), '{token}') THEN '{alias}'" for token, alias in BRAND_ALIASES) + " END"
+_SQL_SUFFIXES = ", ".join(f"({i}, '{x}')" for i, x in enumerate(DEFAULT_SUFFIXES))
+EXPAND_QUERY_VARIANTS_SQL = f"""
+WITH st AS (
+  SELECT store_idx, store_name AS s, city_ward_name AS c,
+         CASE WHEN lower(store_name_jp) = 'nan' THEN NULL ELSE store_name_jp END AS jn,
+         CASE WHEN lower(city_ward_name_jp) = 'nan' THEN NULL ELSE city_ward_name_jp END AS jc,
+         {_SQL_BRAND} AS b
+  FROM ({VALID_STORES_SQL})),
+g AS (
+  SELECT store_idx, 1 AS gi, CASE WHEN jn IS NOT NULL AND jc IS NOT NULL THEN jn || ' ' || jc
+                                  WHEN b IS NOT NULL AND jc IS NOT NULL THEN b || ' ' || jc END AS p FROM st
+  UNION ALL SELECT store_idx, 2, s || ' ' || c FROM st
+  UNION ALL SELECT store_idx, 3, s FROM st
+  UNION ALL SELECT store_idx, 4, CASE WHEN b IS NOT NULL THEN c || ' ' || b END FROM st
+  UNION ALL SELECT store_idx, 5, CASE WHEN b IS NOT NULL THEN b || ' ' || c END FROM st),
+sx AS (SELECT * FROM (VALUES {_SQL_SUFFIXES}) t(si, x)),
+v AS (
+  SELECT store_idx, gi * 10 + si AS o,
+         CASE WHEN {MAX_QUERY_CHARS} - length(x) - 1 >= 1
+              THEN {sql_trimmed(sql_trimmed(f"substring(p, 1, {MAX_QUERY_CHARS} - length(x) - 1)") + " || ' ' || x")}
+              ELSE substring(x, 1, {MAX_QUERY_CHARS}) END AS q
+  FROM g CROSS JOIN sx WHERE p IS NOT NULL
+  UNION ALL
+  SELECT store_idx, 100, {sql_trimmed(f"substring({sql_trimmed("s || ' ' || c")}, 1, {MAX_QUERY_CHARS})")} FROM st),
+d AS (SELECT store_idx, q, min(o) AS o FROM v WHERE q IS NOT NULL GROUP BY store_idx, q)
+SELECT store_idx, CAST(row_number() OVER (PARTITION BY store_idx ORDER BY o) - 1 AS INTEGER) AS variant_rank,
+       q AS query
+FROM d QUALIFY variant_rank < {MAX_VARIANTS}
+"""
+
+
 def clamp_limit(char_limit: int) -> int:
     return min(MAX_QUERY_CHARS, max(1, int(char_limit)))
 

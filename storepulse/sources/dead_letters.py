@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 RECORD_FIELDS = ("store_code", "company_name", "store_name", "city_ward_name")
 
 
+# Reference statement of read_dead_letters in DuckDB SQL over dead_letter_lines.
+READ_DEAD_LETTERS_SQL = f"""
+WITH p AS (SELECT line_id, run_key, CASE WHEN coalesce(json_valid(line), false) THEN line END AS j
+           FROM dead_letter_lines),
+u AS (SELECT * FROM p
+      WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.index') IN ('BIGINT', 'UBIGINT')
+        AND json_type(j, '$.record') = 'OBJECT')
+SELECT run_key, CAST(json_extract(j, '$.index') AS BIGINT) AS "index",
+       {", ".join(f"json_extract_string(j, '$.record.{f}') AS {f}" for f in RECORD_FIELDS)},
+       CASE WHEN json_type(j, '$.error') = 'VARCHAR' THEN json_extract_string(j, '$.error') END AS error,
+       line_id
+FROM u
+QUALIFY row_number() OVER (PARTITION BY run_key, CAST(json_extract(j, '$.index') AS BIGINT) ORDER BY line_id DESC) = 1
+"""
+
+
 def _is(kind: str, value) -> F.Column:
     return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(False))
 
