@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps (export times are UTC with
 # milliseconds), adaptive execution for skewed keys, Arrow for the HTML pass.
+# Python call-site capture is off: the rules build large expression trees and
+# recording a stack trace per column operation multiplies planning time. It is
+# a static setting, so a cluster sets it in its session configuration.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
