@@ -102,16 +102,8 @@ def classify_attempts(responses: DataFrame, listing_counts: DataFrame) -> DataFr
     status = F.col("http_status")
     n = F.coalesce(F.col("_n"), F.lit(0))
     body_err = body_error(F.col("body"))
-    err = F.when(status == 200, body_err)
-    json_outcome = (
-        F.when(status == 200, F.when(err.isNotNull(), F.when(is_no_result_error(err), "empty").otherwise("error"))
-               .when(n > 0, "hit").otherwise("empty"))
-        .when((status >= 400) & (status < 500), "error")
-        .otherwise("retry")
-    )
     html_outcome = F.when(status == 200, F.when(n > 0, "hit").otherwise("empty")).otherwise("retry")
-    message = F.coalesce(F.when(F.length(body_err) > 0, body_err), F.col("error"),
-                         F.when(status.isNotNull(), F.concat(F.lit("HTTP "), status.cast("string"))))
+    # Project the attempt down to small columns before the de-duplication shuffle.
     small = responses.select(
         *REQUEST_KEY, "provider_rank", "attempt_no", "response_id", "received_at", "http_status",
         F.when(status == 200, body_err).alias("_err"), F.length(body_err).alias("_err_len"), body_err.alias("_body_err"),

@@ -127,3 +127,34 @@ def test_extract_error_rows_needs_status(spark):
     export = export_rows(spark, [("1", " エラー\n"), ("2", "成功")]).withColumn("company_name", F.lit("c"))
     assert [r.store_code for r in recovery.extract_error_rows(export).collect()] == ["1"]
     assert recovery.extract_error_rows(export.drop("status")).count() == 0
+
+
+def test_pending_stores_resume_order(spark):
+    stores = spark.createDataFrame([("r", i) for i in range(5)], "run_key string, store_idx bigint")
+    passes = spark.createDataFrame(
+        [("r", 0, 1, "success"), ("r", 1, 1, "error"), ("r", 2, 1, "pending")],
+        "run_key string, store_idx bigint, pass_no int, status string")
+    dead = spark.createDataFrame([("r", 1), ("r", 4), ("other", 3)], "run_key string, index bigint")
+    out = recovery.pending_stores(stores, passes, dead).orderBy("resume_pos").collect()
+    assert [(r.store_idx, r.resume_pos, r.dead_lettered) for r in out] == [(4, 0, True), (2, 1, False), (3, 2, False)]
+    failed_again = recovery.pending_stores(stores, passes, dead, include_failed=True).orderBy("resume_pos").collect()
+    assert [r.store_idx for r in failed_again] == [1, 4, 2, 3]
+
+
+def test_update_dead_letters(spark):
+    ident = "store_code string, company_name string, store_name string, city_ward_name string"
+    stores = spark.createDataFrame([("r", i, f"c{i}", None, f" s{i} ", "k") for i in range(4)],
+                                   "run_key string, store_idx bigint, " + ident)
+    passes = spark.createDataFrame(
+        [("r", 0, 1, "error", "boom"), ("r", 0, 2, "success", None),   # recovered in pass 2
+         ("r", 1, 1, "error", "new"),                                 # already dead-lettered: newer error
+         ("r", 2, 1, "pending", None),                                # still pending: keeps its line
+         ("r", 3, 1, "error", "first")],                              # new failure
+        "run_key string, store_idx bigint, pass_no int, status string, error string")
+    dead = spark.createDataFrame(
+        [("r", 0, "c0", None, "s0", "k", "old"), ("r", 1, "c1", None, "s1", "k", "old"),
+         ("r", 2, "c2", None, "s2", "k", "old")], "run_key string, index bigint, " + ident + ", error string")
+    out = {r["index"]: r for r in recovery.update_dead_letters(dead, passes, stores).collect()}
+    assert set(out) == {1, 2, 3}
+    assert (out[1].error, out[2].error, out[3].error) == ("new", "old", "first")
+    assert out[3].store_name == "s3"
