@@ -91,10 +91,10 @@ def export_round_trip(tables: Tables, out_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- live views
 
-def _feed_stream(tables: Tables, purpose: str):
+def _feed_stream(tables: Tables, purpose: str, trigger: dict | None = None, watermark: str | None = None):
     work = shared_dir(tables.spark, purpose)
     stream = stream_of(tables.spark, os.path.join(tables.folder, "outcome_feed.parquet"))
-    events_dir = feed.land_feed(stream, work)
+    events_dir = feed.land_feed(stream, work, trigger, watermark)
     return landed(tables.spark, events_dir, tables.raw_outcome_feed.schema).drop("batch_id")
 
 
@@ -103,19 +103,24 @@ def valid_totals(tables: Tables) -> DataFrame:
     return stores.groupBy("run_key").agg(F.count("*").alias("total"))
 
 
-def live_progress(tables: Tables) -> DataFrame:
-    """Progress per run after streaming the outcome feed to the end."""
-    return feed.progress(_feed_stream(tables, "stream_progress"), valid_totals(tables))
+def live_progress(tables: Tables, trigger: dict | None = None) -> DataFrame:
+    """Progress per run over the landed outcome feed; late events always count.
+
+    A deployment passes ``{"processingTime": feed.PROGRESS_INTERVAL}``; the
+    default streams what is available and stops.
+    """
+    return feed.progress(_feed_stream(tables, "stream_progress", trigger), valid_totals(tables))
 
 
-def live_snapshots(tables: Tables) -> DataFrame:
-    """Scheduled snapshots per run after streaming the outcome feed to the end."""
-    return feed.hourly_snapshots(_feed_stream(tables, "scheduled_progress"))
+def live_snapshots(tables: Tables, trigger: dict | None = None) -> DataFrame:
+    """Scheduled snapshots per run over the feed landed behind a one-hour watermark."""
+    events = _feed_stream(tables, "scheduled_progress", trigger, feed.SNAPSHOT_WATERMARK)
+    return feed.hourly_snapshots(events)
 
 
-def live_error_alerts(tables: Tables) -> DataFrame:
-    """Failure alerts per batch after streaming the outcome feed to the end."""
-    return feed.error_alerts(_feed_stream(tables, "stream_error_alerts"))
+def live_error_alerts(tables: Tables, trigger: dict | None = None) -> DataFrame:
+    """Failure alerts per batch over the landed outcome feed."""
+    return feed.error_alerts(_feed_stream(tables, "stream_error_alerts", trigger))
 
 
 def live_store_results(tables: Tables, max_files_per_trigger: int | None = None) -> DataFrame:
