@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.places import BRAND_ALIASES, brand_alias, cut, search_location
-from storepulse.operators.roster import VALID_STORES_SQL, sql_trimmed
+from storepulse.operators.roster import SPACE_CHARS, VALID_STORES_SQL, sql_trimmed
 from storepulse.functions.text import clean, clean_not_nan, let, strip
 
 # Default search suffixes ("job openings", "part-time job", then English), in order.
@@ -82,6 +82,27 @@ FROM d QUALIFY variant_rank < {MAX_VARIANTS}
 """
 
 
+# Reference statement of normalize_locations in DuckDB SQL over store_roster.
+_SQL_STRIPPED = "trim({}, '" + SPACE_CHARS + "')"
+NORMALIZE_LOCATIONS_SQL = f"""
+WITH w AS (SELECT store_idx, city_ward_name AS c,
+                  regexp_matches(city_ward_name, '(?i)\\bward\\s*$') AS had
+           FROM ({VALID_STORES_SQL})),
+r AS (SELECT store_idx, had,
+             CASE WHEN had THEN {_SQL_STRIPPED.format("regexp_replace(c, '(?i)\\s*,?\\s*ward\\s*$', '')")}
+                  ELSE c END AS work
+      FROM w),
+m AS (SELECT store_idx, had, work,
+             {sql_trimmed("regexp_extract(work, '(?i)^(.+?)\\s+city\\s+.+$', 1)")} AS metro
+      FROM r)
+SELECT store_idx,
+       CASE WHEN metro IS NOT NULL THEN metro || ', Japan'
+            WHEN had AND length(work) > 0 THEN work || ', Japan'
+            ELSE work END AS search_location
+FROM m
+"""
+
+
 def clamp_limit(char_limit: int) -> int:
     return min(MAX_QUERY_CHARS, max(1, int(char_limit)))
 
