@@ -234,13 +234,18 @@ def run_search_requests(run_stores: DataFrame, char_limit: int = MAX_QUERY_CHARS
     )
     is_html = F.col("provider") == "html"
     return with_provider.select(
-        "run_key", "store_idx", "variant_rank", "provider", "provider_rank", "query",
+        *REQUEST_COLUMNS[:6],
         F.when(is_html, clean(F.col("city_ward_name"))).otherwise(search_location(F.col("city_ward_name"))).alias("search_location"),
         F.when(is_html, search_url(F.col("query"))).alias("search_url"),
         "result_limit",
     )
 
 
+# Columns of a run's search requests, in order.
+REQUEST_COLUMNS = ("run_key", "store_idx", "variant_rank", "provider", "provider_rank", "query",
+                   "search_location", "search_url", "result_limit")
+
+
 def distinct_search_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct (provider, query, location), with how many stores ask it.
 

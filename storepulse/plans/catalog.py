@@ -68,7 +68,9 @@ def normalize_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_search_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return run_plan.search_requests_of_runs(_tables(spark, folder)).drop("run_key")
+    """Requests of every run, written with the stores and validation log under the checkpoint folder."""
+    out = run_plan.write_search_requests(_tables(spark, folder), shared_dir(spark, "search_requests"))
+    return out.select(*search_terms.REQUEST_COLUMNS[1:])
 
 
 def search_requests(spark: SparkSession, folder: str) -> DataFrame:

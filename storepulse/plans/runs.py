@@ -24,6 +24,24 @@ def search_requests_of_runs(tables: Tables, run_key: str | None = None) -> DataF
     return search_terms.run_search_requests(roster.stores_of_runs(acq.valid_stores, acq.runs))
 
 
+def write_search_requests(tables: Tables, out_dir: str, run_key: str | None = None) -> DataFrame:
+    """Write the stores, validation log and search requests of the run(s) under ``out_dir``.
+
+    Each table is partitioned by ``run_key`` (the requests are what the
+    fetcher reads, one folder per run). Returns the written requests.
+    """
+    acq = Acquisition(tables, run_key)
+    stores_dir = os.path.join(out_dir, "stores")
+    roster.stores_of_runs(acq.valid_stores, acq.runs).write.mode("overwrite").partitionBy("run_key").parquet(stores_dir)
+    stores = tables.spark.read.parquet(stores_dir)
+    files = acq.runs.select("run_key", F.col("roster_path").alias("source_file"))
+    roster.validation_log(tables.roster).join(files, "source_file").write.mode("overwrite").partitionBy(
+        "run_key").parquet(os.path.join(out_dir, "validation_log"))
+    requests_dir = os.path.join(out_dir, "requests")
+    search_terms.run_search_requests(stores).write.mode("overwrite").partitionBy("run_key").parquet(requests_dir)
+    return tables.spark.read.parquet(requests_dir)
+
+
 SUMMARY_COLUMNS = (
     "run_key", "total_input_records", "valid_records", "skipped_records", "success_records",
     "no_result_records", "error_records", "pending_records", "api_requests", "success_rate")
