@@ -89,6 +89,9 @@ class Acquisition:
         """De-duplicated responses of the selected run(s), with the run's result limit."""
         source = self._responses if self._responses is not None else self.tables.responses
         r = filter_run(source, self.run_key)
+        if self._only_stores is not None:
+            wanted = self._only_stores.select("run_key", F.col("store_idx").alias("row_index"))
+            r = r.join(wanted, ["run_key", "row_index"], "left_semi")
         if self.passes is not None:
             r = r.filter(F.col("pass_no").isin(*self.passes))
         limits = self.runs.select("run_key", (F.col("pages") * F.col("limit_per_query")).cast("int").alias("result_limit"))

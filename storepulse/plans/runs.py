@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import recovery, reports, roster, search_terms
 from storepulse.plans.acquisition import Acquisition
-from storepulse.session import shared_dir
+from storepulse.session import materialize, path_exists, shared_dir
 from storepulse.sources import exports, history
 from storepulse.sources.dead_letters import read_dead_letters
 from storepulse.sources.tables import Tables
@@ -60,16 +60,29 @@ def acquisition_run(tables: Tables, out_dir: str, run_key: str | None = None) ->
     run_key), processing log and error list, the export CSV with a BOM and
     Japanese headers (one folder per run), the updated dead letters (a new
     folder, then the pointer is replaced) and one run-history row per
-    finished run. A restart resumes from ``pending_stores``: stores decided
-    under the run key are not searched again. Returns the run summary rows.
+    finished run. Run again into the same ``out_dir`` (a restart), stores
+    already decided under the run key keep their published rows and only the
+    others are computed. Returns the run summary rows.
     """
-    acq = Acquisition(tables, run_key)
+    acq = whole = Acquisition(tables, run_key)
     files = acq.runs.select(F.col("roster_path").alias("source_file"))
     roster.validation_log(tables.roster).join(files, "source_file", "left_semi").write.mode("overwrite").parquet(
         os.path.join(out_dir, "validation_log"))
     results_dir = os.path.join(out_dir, "store_results")
-    acq.store_results_full.select(*acq.store_results.columns, "pass_no").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("run_key").parquet(results_dir)
+    columns = [*acq.store_results.columns, "pass_no"]
+    finished = None
+    if path_exists(tables.spark, results_dir):
+        # Restart: stores already decided under the run key keep their rows and
+        # are not computed again; only the others (and their responses) are.
+        prior = tables.spark.read.parquet(results_dir).join(acq.runs.select("run_key"), "run_key", "left_semi")
+        finished = materialize(prior.filter(F.col("status") != "pending").select(*columns), "finished_results")
+        todo = roster.stores_of_runs(acq.valid_stores, acq.runs).join(
+            finished.select("run_key", "store_idx"), ["run_key", "store_idx"], "left_anti")
+        acq = Acquisition(tables, run_key, only_stores=todo)
+    rows = acq.store_results_full.select(*columns)
+    if finished is not None:
+        rows = rows.unionByName(finished)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_key").parquet(results_dir)
     # Every later output reads the stored results instead of recomputing them.
     results = tables.spark.read.parquet(results_dir).join(acq.runs.select("run_key"), "run_key", "left_semi")
     log = reports.processing_log(acq.pass_outcomes, acq.listing_counts)
@@ -79,7 +92,7 @@ def acquisition_run(tables: Tables, out_dir: str, run_key: str | None = None) ->
     exports.write_export(export, os.path.join(out_dir, "export"))
     dead = recovery.update_dead_letters(read_dead_letters(tables.dead_letter_lines), acq.pass_outcomes, acq.run_stores)
     exports.replace_table(dead.join(acq.runs.select("run_key"), "run_key", "left_semi"), os.path.join(out_dir, "dead_letters"))
-    summary = reports.run_summary(tables.roster, acq.runs, results, acq.responses).select(*SUMMARY_COLUMNS)
+    summary = reports.run_summary(tables.roster, acq.runs, results, whole.responses).select(*SUMMARY_COLUMNS)
     history.append_run_history(history.history_rows(summary, acq.runs), os.path.join(out_dir, "run_history"))
     return summary
 

@@ -115,3 +115,18 @@ def test_latest_pass_replaces_errors(spark, small_dir):
     p1 = passes.filter(F.col("pass_no") == 1).select("run_key", "store_idx", F.col("status").alias("p1"))
     moved = latest.filter(F.col("final_pass") == 2).join(p1, ["run_key", "store_idx"], "left")
     assert moved.filter(F.col("p1") != "error").count() == 0
+
+
+def test_restart_keeps_finished_rows(spark, small_dir):
+    from storepulse.plans import runs
+    from storepulse.session import prepare, shared_dir
+    from storepulse.sources.tables import Tables
+
+    tables = Tables(prepare(spark), small_dir)
+    out = shared_dir(spark, "restart_test")
+    first = sorted(tuple(r) for r in runs.acquisition_run(tables, out).collect())
+    stored = sorted(tuple(r) for r in spark.read.parquet(f"{out}/store_results").collect())
+    again = sorted(tuple(r) for r in runs.acquisition_run(tables, out).collect())
+    restored = sorted(tuple(r) for r in spark.read.parquet(f"{out}/store_results").collect())
+    assert again == first
+    assert restored == stored
