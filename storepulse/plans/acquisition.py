@@ -99,7 +99,13 @@ class Acquisition:
 
     @cached_property
     def detail_pages(self) -> DataFrame:
-        return filter_run(self.tables.detail_pages, self.run_key)
+        """Detail-page fetches of the selected run(s); with ``only_stores``, just
+        those of the URLs the stores' listings link to."""
+        pages = filter_run(self.tables.detail_pages, self.run_key)
+        if self._only_stores is not None:
+            urls = self.html_listings.select("run_key", "url").filter(F.col("url").isNotNull()).distinct()
+            pages = pages.join(urls, ["run_key", "url"], "left_semi")
+        return pages
 
     # ---------------------------------------------------------------- listings
 

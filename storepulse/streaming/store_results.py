@@ -45,8 +45,12 @@ def publish_stream(tables: Tables, response_stream: DataFrame, work_dir: str, tr
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         land(batch, landing_dir, batch_id)
-        so_far = landed(spark, landing_dir, schema).drop("batch_id").dropDuplicates(["response_id"])
         touched = batch.select("run_key", F.col("row_index").alias("store_idx")).distinct()
+        # Only the touched stores' responses are read back and de-duplicated,
+        # so a micro-batch costs what it touched, not everything landed so far.
+        so_far = landed(spark, landing_dir, schema).drop("batch_id").join(
+            touched.withColumnRenamed("store_idx", "row_index"), ["run_key", "row_index"], "left_semi"
+        ).dropDuplicates(["response_id"])
         fresh = decided_results(tables, so_far, touched)
         before = landed(spark, published_dir, fresh.schema)
         if before.take(1):

@@ -35,3 +35,21 @@ def test_error_alerts_only_for_batches_with_errors(spark, odd_dir):
         assert len(a.failed_queries) <= 5
         assert all(len(q) <= 200 for q in a.failed_queries)
         assert a.run_error >= a.failures
+
+
+def test_streamed_results_over_several_micro_batches(spark, small_dir):
+    from storepulse.session import shared_dir
+    from storepulse.sources.tables import TABLE_NAMES
+
+    folder = shared_dir(spark, "split_tables")
+    for name in TABLE_NAMES:
+        df = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "search_responses":
+            df = df.repartitionByRange(4, "received_at").sortWithinPartitions("received_at")
+        df.write.parquet(f"{folder}/{name}.parquet")
+    tables = Tables(prepare(spark), folder)
+    streamed = runs.live_store_results(tables, max_files_per_trigger=1)
+    batch = catalog.store_results(spark, folder).filter(F.col("status") != "pending")
+    have = sorted(tuple(r) for r in streamed.select(*COLUMNS).collect())
+    want = sorted(tuple(r) for r in batch.select(*COLUMNS).collect())
+    assert have == want
