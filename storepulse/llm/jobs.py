@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, language, secret_scan, sharding, topk_search
+from storepulse.llm import bpe, language, ngram_join, secret_scan, sharding, topk_search
 from storepulse.llm.pieces import read_ranks
 
 
@@ -64,3 +64,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings").select("vec_id", topk_search.scaled_integers("embedding").alias("vector"))
     found = topk_search.search(vectors.where(F.col("vec_id") % 100 == 0), vectors)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word sequences."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"), size=4, percent=85)
