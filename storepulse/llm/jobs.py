@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, language, ngram_join, secret_scan, sharding, topk_search
+from storepulse.llm import bpe, decontaminate, language, ngram_join, secret_scan, sharding, topk_search
 from storepulse.llm.pieces import read_ranks
 
 
@@ -69,3 +69,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word sequences."""
     return ngram_join.similar_documents(table(spark, folder, "documents"), size=4, percent=85)
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in documents, with their place and how many words agree."""
+    return decontaminate.benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
