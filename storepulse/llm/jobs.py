@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, language, ngram_join, secret_scan, sharding, topk_search
+from storepulse.llm import bpe, decontaminate, language, line_templates, ngram_join, secret_scan, sharding, topk_search
 from storepulse.llm.pieces import read_ranks
 
 
@@ -74,3 +74,8 @@ def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in documents, with their place and how many words agree."""
     return decontaminate.benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of all documents without boilerplate lines, with the number of lines dropped."""
+    return line_templates.drop_recurring_lines(table(spark, folder, "documents").select("doc_id", "text"))
