@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, language, line_templates, ngram_join, secret_scan, sharding, topk_search
+from storepulse.llm import bpe, class_model, decontaminate, language, line_templates, ngram_join, secret_scan, sharding, topk_search
 from storepulse.llm.pieces import read_ranks
 
 
@@ -79,3 +79,11 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Texts of all documents without boilerplate lines, with the number of lines dropped."""
     return line_templates.drop_recurring_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a class model learnt from six sevenths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out(7, 2).alias("held_out"))
+    model, counts = class_model.fit_classes(docs.where("not held_out"))
+    return class_model.score_texts(docs, model, counts).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

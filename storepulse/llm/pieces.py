@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from storepulse.llm.text import BYTE_VALUES, MULTIPLIER, mix
+from storepulse.llm.text import BYTE_VALUES, MULTIPLIER, HashIndex, mix
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -37,26 +37,8 @@ class PieceTable:
             keys[longer] = keys[longer] * MULTIPLIER + BYTE_VALUES[text[longer, n]]
         keys = mix(keys)
         order = np.argsort(keys)
-        self.keys = np.append(keys[order], np.uint64(0))
+        self.index = HashIndex(keys[order])
         self.values = np.append(np.fromiter(prefixes.values(), np.int32, len(prefixes))[order], np.int32(-1))
-        bits = int(len(prefixes)).bit_length() + 1
-        self.shift = np.uint64(64 - bits)
-        buckets = np.arange((1 << bits) + 1, dtype=np.uint64)[:-1] << self.shift
-        self.first = np.append(np.searchsorted(self.keys[:-1], buckets), len(prefixes)).astype(np.int32)
-        self.deepest = int(np.diff(self.first).max())
-
-    def _find(self, keys: np.ndarray) -> np.ndarray:
-        """Index of each key, or that of the empty last entry."""
-        bucket = (keys >> self.shift).astype(np.int64)
-        at, end = self.first[bucket], self.first[bucket + 1]
-        found = np.full(len(keys), len(self.keys) - 1, np.int32)
-        left = np.flatnonzero(at < end)
-        for step in range(self.deepest):
-            here = at[left] + step
-            hit = self.keys[here] == keys[left]
-            found[left[hit]] = here[hit]
-            left = left[~hit & (here + 1 < end[left])]
-        return found
 
     def matches(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Occurrences of pieces inside the words ``text[starts:ends]``, which lie side by side.
@@ -72,11 +54,11 @@ class PieceTable:
         while len(at):
             state = state * MULTIPLIER + BYTE_VALUES[text[at + length]]
             length += 1
-            index = self._find(mix(state))
+            index = self.index.find(mix(state))
             pieces = self.values[index]
             whole = pieces >= 0
             found.append((at[whole], at[whole] + np.int32(length), pieces[whole]))
-            on = (index < len(self.keys) - 1) & (at + length < word_end[at])
+            on = (index < len(self.values) - 1) & (at + length < word_end[at])
             at, state = at[on], state[on]
         if not found:
             return

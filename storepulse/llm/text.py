@@ -27,6 +27,32 @@ _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 
 
+class HashIndex:
+    """Finds 64-bit keys in a fixed set through a table of their leading bits."""
+
+    def __init__(self, keys: np.ndarray):
+        """``keys`` are distinct and sorted."""
+        self.keys = np.append(keys, np.uint64(0))
+        bits = len(keys).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        buckets = np.arange(1 << bits, dtype=np.uint64) << self.shift
+        self.first = np.append(np.searchsorted(keys, buckets), len(keys)).astype(np.int32)
+        self.deepest = int(np.diff(self.first).max())
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Index of each key, or the number of known keys for one that isn't there."""
+        bucket = (keys >> self.shift).astype(np.int64)
+        at, end = self.first[bucket], self.first[bucket + 1]
+        found = np.full(len(keys), len(self.keys) - 1, np.int32)
+        left = np.flatnonzero(at < end)
+        for step in range(self.deepest):
+            here = at[left] + step
+            hit = self.keys[here] == keys[left]
+            found[left[hit]] = here[hit]
+            left = left[~hit & (here + 1 < end[left])]
+        return found
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> np.ndarray:
     out = np.full(size, MULTIPLIER, dtype=np.uint64)
