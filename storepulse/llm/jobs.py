@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, class_model, decontaminate, language, line_templates, ngram_join, secret_scan, sharding, topk_search
+from storepulse.llm import bpe, class_model, decontaminate, language, line_templates, ngram_join, secret_scan, sharding, suffix_dedup, topk_search
 from storepulse.llm.pieces import read_ranks
 
 
@@ -87,3 +87,11 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     model, counts = class_model.fit_classes(docs.where("not held_out"))
     return class_model.score_texts(docs, model, counts).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings that occur earlier, as counts and a digest."""
+    cut = suffix_dedup.remove_repeated_strings(table(spark, folder, "documents"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + lost).cast("long").alias("n_bytes"), lost.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
