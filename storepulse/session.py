@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,32 +53,25 @@ def apply_session_defaults(spark: SparkSession) -> None:
             pass
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's checkpoint directory.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder for stored tables and streaming checkpoints.
 
-    The checkpoint directory is the one location every executor can reach.
-    It is read from the session (``spark.checkpoint.dir``); a caller that has
-    none configured must set it first (tests point it at a scratch folder).
+    A cluster names it in ``spark.checkpoint.dir``, since only its operator knows a
+    place that every executor reaches. A session in one local process gets a new
+    folder of its own where none is set.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; storepulse needs a shared folder")
-    return os.path.join(base.rstrip("/"), purpose, uuid.uuid4().hex)
-
+    if base:
+        return base.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storepulse-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint dir, or ``fallback`` when none is set.
 
-    Only for local runs and tests; a cluster names its shared folder in
-    ``spark.checkpoint.dir`` and that setting is always preferred.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder below ``checkpoint_base``."""
+    return f"{checkpoint_base(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -104,17 +98,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Session settings every storepulse job relies on.
 
     Sets the session time zone to UTC (published times are UTC), allows the
-    Shift-JIS charset for roster files, and makes sure a checkpoint folder
-    is known: the cluster's ``spark.checkpoint.dir`` when set, else a folder
-    under the SQL warehouse location, which is shared storage as well.
+    Shift-JIS charset for roster files, and makes sure that a shared folder for
+    stored tables is known.
     """
     apply_session_defaults(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            configured = warehouse.rstrip("/") + "/_storepulse_checkpoints"
-        spark.sparkContext.setCheckpointDir(configured)
+    checkpoint_base(spark)
     return spark
 
 
