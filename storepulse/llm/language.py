@@ -46,7 +46,7 @@ class Lattice:
         self.steps = []
         for begin, end, piece in table.matches(text, starts, ends):
             cuts = np.flatnonzero(np.diff(end - begin)) + 1
-            shift = block[begin]
+            shift = block[begin].astype(np.int32)
             self.steps += zip(*(np.split(x, cuts) for x in (begin + shift, end + shift, piece)))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
@@ -85,7 +85,7 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, pieces: list[bytes], text: str = "text", lang: str = "lang",
-                  max_documents: int = 2000, rounds: int = 3) -> LanguageModel:
+                  max_documents: int = 1000, rounds: int = 3) -> LanguageModel:
     """Learn piece probabilities from labelled texts by expectation maximisation.
 
     About ``max_documents`` texts, picked by their hash, are enough and bound the model's
