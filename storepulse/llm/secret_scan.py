@@ -51,7 +51,7 @@ def novelty(context: str, candidate: str) -> float:
     return added / len(candidate)
 
 
-def find_secrets(text: str, least_novelty: float = 0.7, context: int = 256) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, least_novelty: float = 0.85, context: int = 256) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, in code points, by start and kind."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
