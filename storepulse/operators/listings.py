@@ -22,7 +22,6 @@ from storepulse.functions.text import clean, let, strip
 from storepulse.functions.titles import clean_title
 from storepulse.functions.urls import is_job_link, resolve_listing_url
 from storepulse.operators import html_parse
-from storepulse.session import spread
 
 DEFAULT_JSON_LIMIT = 20
 # Body-error phrases of the JSON provider that mean "no results" rather than failure.
@@ -109,9 +108,8 @@ def parsed_search_pages(responses: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     The page content and the ``keep`` columns enter the pass; the content is
     dropped there and the rest rides along, so no join follows.
     """
-    pages = spread(ok_responses(responses, "html").select(
-        "response_id", search_page_content(F.col("body")).alias("content"), *keep
-    ))
+    pages = ok_responses(responses, "html").select(
+        "response_id", search_page_content(F.col("body")).alias("content"), *keep)
     out = StructType(SEARCH_PAGE_SPARK_SCHEMA.fields + [pages.schema[c] for c in keep])
     return pages.mapInArrow(html_parse.map_search_pages, out)
 

@@ -1,13 +1,13 @@
 """Detail-page enrichment.
 
 Every fetched page is parsed once (Arrow HTML pass) into a flat row holding
-its metadata, visible text, script text and candidate JSON nodes. The layers
+its metadata, visible text and the JSON objects of its scripts. The layers
 below are column expressions over that row:
 
 * JSON-LD: the fullest schema.org JobPosting node of the page;
-* app state: embedded application JSON objects, best-scored first, merged
-  field by field until six fields are known;
-* scripts: employment type from key patterns in script text;
+* app state: embedded application JSON objects of job boards, best-scored
+  first, merged field by field until six fields are known;
+* scripts: the first employment type that any of these objects names;
 * metadata: Open Graph or ``<title>`` title, description and body text.
 
 ``enrich_detail_pages`` merges them per field and keeps one row per
@@ -24,39 +24,35 @@ from pyspark.sql.types import StructType
 
 from storepulse.functions.encoding import repair_text
 from storepulse.functions.extractors import minimum_qualifications, posted_date
-from storepulse.functions.job_types import classify_job_type, classify_lowered
-from storepulse.functions.media import MEDIA_RULES
+from storepulse.functions.job_types import classify_job_type
+from storepulse.functions.media import MEDIA_RULES, media_from_url
 from storepulse.functions.text import clean, collapse_spaces, let, strip
 from storepulse.functions.titles import GENERIC_TITLES, is_generic_title
 from storepulse.operators import html_parse
-from storepulse.session import spread
 
 PAGE_SPARK_SCHEMA = from_arrow_schema(html_parse.PAGE_SCHEMA)
 ENRICHMENT_FIELDS = ("title", "company", "location", "salary", "description", "posted_date",
                      "job_type", "minimum_qualifications")
 POSTING_FIELDS = ("title", "company", "location", "salary", "employment_type", "date_posted")
-# At most this many app-state candidates are merged, stopping once this many fields are known.
+# At most this many app-state objects are merged, stopping once this many fields are known.
 APP_STATE_TOP = 12
 APP_STATE_ENOUGH = 6
-
-# Key patterns for an employment type inside script text, most specific first;
-# the first pattern whose first match classifies wins.
-SCRIPT_JOB_TYPE_PATTERNS = (
-    r'"employmentType"\s*:\s*"([^"]+)"',
-    r'"employment_type"\s*:\s*"([^"]+)"',
-    r'"jobType"\s*:\s*"([^"]+)"',
-    r'"job_type"\s*:\s*"([^"]+)"',
-    r'"workStyle"\s*:\s*"([^"]+)"',
-    r'"contractType"\s*:\s*"([^"]+)"',
-    r'"workType"\s*:\s*"([^"]+)"',
-    r'"employType"\s*:\s*"([^"]+)"',
-    r'"positionType"\s*:\s*"([^"]+)"',
-    r'"koyoKeitai"\s*:\s*"([^"]+)"',
-    r'"kinmuKeitai"\s*:\s*"([^"]+)"',
-    r'雇用形態[:：]\s*([^\s",\\]+)',
-    r'勤務形態[:：]\s*([^\s",\\]+)',
-    r'"[^"]*[Tt]ype[^"]*"\s*:\s*"((?:full.?time|part.?time|contract|temporary|intern|freelance|正社員|パート|アルバイト|契約|派遣|インターン)[^"]*)"',
-)
+# Longest body text that is published; rules search the whole text.
+SHOWN_TEXT = 12_000
+
+# Fields of a schema.org JobPosting that hold text, a list or a nested object.
+POSTING_SHAPE = ("title string, name string, hiringOrganization string, jobLocation string, baseSalary string, "
+                 "employmentType string, datePosted string, description string")
+# Names under which job boards keep each field in their pages' application state.
+APP_STATE_NAMES = {
+    "title": ("jobTitle", "displayTitle"),
+    "company": ("companyName", "employerName", "company"),
+    "location": ("formattedLocation", "jobLocation", "location"),
+    "salary": ("salaryText", "baseSalary", "salary"),
+    "description": ("jobDescription", "description"),
+    "posted_date": ("datePosted", "postedDate"),
+    "employment_type": ("employmentType", "jobTypes", "jobType"),
+}
 
 # Separators before a trailing board or site name in a page title.
 _TITLE_SUFFIX = r"^(?:(.*)\s)?(?:\||-|｜)\s+(.+)$"
@@ -70,7 +66,7 @@ def parsed_pages(detail_pages: DataFrame) -> DataFrame:
     The page is parsed where it was read; run, URL and fetch time ride along
     through the Arrow pass, so no join or shuffle follows it.
     """
-    pages = spread(detail_pages.filter(F.col("html").isNotNull()).select("fetch_id", "html", "run_key", "url", "fetched_at"))
+    pages = detail_pages.filter(F.col("html").isNotNull()).select("fetch_id", "html", "run_key", "url", "fetched_at")
     out = StructType(PAGE_SPARK_SCHEMA.fields + [pages.schema[c] for c in ("run_key", "url", "fetched_at")])
     return pages.mapInArrow(html_parse.map_detail_pages, out)
 
@@ -79,82 +75,143 @@ def _richness(node: Column, fields) -> Column:
     return sum((F.when(clean(node[f]).isNotNull(), 1).otherwise(0) for f in fields), F.lit(0))
 
 
-def best_jsonld_node(nodes: Column) -> Column:
+def _is_object(value: Column) -> Column:
+    return value.startswith("{")
+
+
+def _part(value: Column, *names: str) -> Column:
+    """First non-empty member of a JSON object's text."""
+    return F.coalesce(*(clean(F.get_json_object(value, f"$.{name}")) for name in names))
+
+
+def _items(value: Column) -> Column:
+    """Elements of a JSON list's text; any other value is its own only element."""
+    return F.coalesce(F.when(value.startswith("["), F.from_json(value, "array<string>")), F.array(value))
+
+
+def _first_usable(value: Column, as_text) -> Column:
+    return F.get(F.filter(F.transform(_items(value), as_text), lambda text: text.isNotNull()), 0)
+
+
+def company_text(value: Column) -> Column:
+    """An organisation's name, whether it is given as text, object or list."""
+    return _first_usable(value, lambda v: F.when(_is_object(v), _part(v, "name", "legalName")).otherwise(clean(v)))
+
+
+def location_text(value: Column) -> Column:
+    """The parts of a place's address, else the place's name."""
+    def one(place: Column) -> Column:
+        def joined(address: Column) -> Column:
+            country = F.get_json_object(address, "$.addressCountry")
+            parts = [_part(address, name) for name in ("streetAddress", "addressLocality", "addressRegion", "postalCode")]
+            return clean(F.concat_ws(", ", *parts, F.when(_is_object(country), _part(country, "name")).otherwise(clean(country))))
+        address = F.coalesce(F.get_json_object(place, "$.address"), place)
+        text = F.when(_is_object(address), joined(address)).otherwise(clean(address))
+        return F.when(_is_object(place), F.coalesce(text, _part(place, "name"))).otherwise(clean(place))
+    return _first_usable(value, one)
+
+
+def salary_text(value: Column) -> Column:
+    """A monetary amount as currency and value, or range where its ends differ."""
+    def one(amount: Column) -> Column:
+        inner = F.get_json_object(amount, "$.value")
+        figures = F.when(_is_object(inner), inner).otherwise(amount)
+        low, high = _part(figures, "minValue"), _part(figures, "maxValue")
+        number = F.when(low != high, F.concat_ws(" - ", low, high)).otherwise(F.coalesce(_part(figures, "value"), low, high))
+        currency = F.coalesce(_part(figures, "currency"), _part(amount, "currency"), F.lit("JPY"))
+        return F.when(_is_object(amount), F.concat(currency, F.lit(" "), number)).otherwise(clean(amount))
+    return _first_usable(value, one)
+
+
+def _posting(text: Column) -> Column:
+    """Output fields of one JobPosting node."""
+    return let(F.from_json(text, POSTING_SHAPE), lambda node: F.struct(
+        F.coalesce(clean(node["title"]), clean(node["name"])).alias("title"), company_text(node["hiringOrganization"]).alias("company"),
+        location_text(node["jobLocation"]).alias("location"), salary_text(node["baseSalary"]).alias("salary"),
+        clean(F.array_join(_items(node["employmentType"]), ", ")).alias("employment_type"), clean(node["datePosted"]).alias("date_posted"),
+        node["description"].alias("description")))
+
+
+def fullest_posting(postings: Column) -> Column:
     """The JobPosting node with most non-empty fields, the earliest on ties."""
-    return F.aggregate(
-        F.slice(nodes, 2, 1 << 20), F.get(nodes, 0),
-        lambda acc, x: F.when(_richness(x, POSTING_FIELDS) > _richness(acc, POSTING_FIELDS), x).otherwise(acc),
-    )
+    def first_best(nodes: Column) -> Column:
+        most = F.array_max(F.transform(nodes, lambda n: _richness(n, POSTING_FIELDS)))
+        return F.get(F.filter(nodes, lambda n: _richness(n, POSTING_FIELDS) == most), 0)
+    return let(F.transform(postings, _posting), first_best)
 
 
 def postings_from_jsonld(pages: DataFrame) -> DataFrame:
     """Fullest JobPosting per fetch, for fetches whose JSON-LD has one."""
-    best = pages.filter(F.size("ld_nodes") > 0).select(
-        "fetch_id", "url", best_jsonld_node(F.col("ld_nodes")).alias("n"))
-    return best.select("fetch_id", "url", *[clean(F.col("n")[f]).alias(f) for f in POSTING_FIELDS])
+    best = pages.filter(F.size("postings") > 0).select("fetch_id", "url", fullest_posting(F.col("postings")).alias("n"))
+    return best.select("fetch_id", "url", *[F.col("n")[f].alias(f) for f in POSTING_FIELDS])
 
 
-def _jsonld_layer(pages_col: Column) -> Column:
-    def layer(n: Column) -> Column:
-        return let(clean(repair_text(n["description"])), lambda description: F.when(n.isNotNull(), F.struct(
-            clean(n["title"]).alias("title"), clean(n["company"]).alias("company"),
-            clean(n["location"]).alias("location"), clean(n["salary"]).alias("salary"),
-            description.alias("description"), clean(n["date_posted"]).alias("posted_date"),
-            classify_job_type(n["employment_type"]).alias("job_type"),
-            minimum_qualifications(description).alias("minimum_qualifications"),
-        )))
-    return F.when(F.size(pages_col) > 0, let(best_jsonld_node(pages_col), layer))
+def _layer(fields: dict[str, Column]) -> Column:
+    """Enrichment fields of one source of page data."""
+    description = tag_free(repair_text(fields["description"]))
+    return F.struct(*(repair_text(fields[f]).alias(f) for f in ("title", "company", "location", "salary")), description.alias("description"),
+                    fields["posted_date"].alias("posted_date"), classify_job_type(fields["employment_type"]).alias("job_type"),
+                    minimum_qualifications(description).alias("minimum_qualifications"))
 
 
-def _app_candidate(c: Column) -> Column:
-    return let(clean(repair_text(c["description"])), lambda description: F.struct(
-        clean(repair_text(c["title"])).alias("title"), clean(repair_text(c["company"])).alias("company"),
-        clean(repair_text(c["location"])).alias("location"), clean(repair_text(c["salary"])).alias("salary"),
-        description.alias("description"), clean(repair_text(c["posted_date"])).alias("posted_date"),
-        classify_job_type(c["employment_type"]).alias("job_type"),
-        minimum_qualifications(description).alias("minimum_qualifications"),
-    ))
+def _jsonld_layer(postings: Column) -> Column:
+    return let(fullest_posting(postings), lambda n: F.when(n.isNotNull(), _layer(
+        {f: n[f] for f in ("title", "company", "location", "salary", "description", "employment_type")} | {"posted_date": n["date_posted"]})))
 
 
 def _empty_layer() -> Column:
     return F.struct(*[F.lit(None).cast("string").alias(f) for f in ENRICHMENT_FIELDS])
 
 
-def app_state_layer(nodes: Column) -> Column:
-    """Merge the best-scored app-state objects field by field.
+def _state_object(text: Column) -> Column:
+    """Job fields of one application-state object, each from the first name that has it."""
+    shape = ", ".join(f"{name} string" for names in APP_STATE_NAMES.values() for name in names)
+    readers = {"company": company_text, "location": location_text, "salary": salary_text,
+               "employment_type": lambda v: clean(F.array_join(_items(v), ", "))}
+    return let(F.from_json(text, shape), lambda o: F.struct(*(
+        F.coalesce(*(readers.get(field, clean)(o[name]) for name in names)).alias(field) for field, names in APP_STATE_NAMES.items())))
+
 
-    Candidates are ordered by score (descending, stable), at most twelve are
-    taken, and merging stops as soon as six fields are known.
+def app_state_layer(objects: Column) -> Column:
+    """Merge the page's best application-state objects field by field.
+
+    An object scores one point for each job field it has and one more for a title;
+    two points make a candidate. The twelve best are merged in order of score until
+    six fields are known.
     """
-    ranked = F.array_sort(nodes, lambda a, b: F.when(a["score"] != b["score"], b["score"] - a["score"])
-                          .otherwise(a["cand_pos"] - b["cand_pos"]))
-    top = F.transform(F.slice(ranked, 1, APP_STATE_TOP), _app_candidate)
+    def merged(found: Column) -> Column:
+        score = lambda o: _richness(o, APP_STATE_NAMES) + _richness(o, ("title",))
+        scored = F.filter(F.transform(found, lambda o, i: F.struct((-score(o)).alias("rank"), i.alias("place"), o.alias("o"))), lambda c: c["rank"] <= -2)
+        best = F.slice(F.array_sort(scored), 1, APP_STATE_TOP)
+
+        def add(known: Column, candidate: Column) -> Column:
+            more = F.struct(*(F.coalesce(known[f], candidate["o"][f]).alias(f) for f in APP_STATE_NAMES))
+            return F.when(_richness(known, APP_STATE_NAMES) >= APP_STATE_ENOUGH, known).otherwise(more)
+        nothing = F.struct(*(F.lit(None).cast("string").alias(f) for f in APP_STATE_NAMES))
+        return F.when(F.size(best) > 0, F.aggregate(best, nothing, add))
+    return let(let(F.transform(objects, _state_object), merged),
+               lambda o: F.when(o.isNotNull(), _layer({f: o[f] for f in APP_STATE_NAMES})))
 
-    def step(acc, x):
-        done = _richness(acc, ENRICHMENT_FIELDS) >= APP_STATE_ENOUGH
-        merged = F.struct(*[F.coalesce(acc[f], x[f]).alias(f) for f in ENRICHMENT_FIELDS])
-        return F.when(done, acc).otherwise(merged)
 
-    return F.when(F.size(nodes) > 0, F.aggregate(top, _empty_layer(), step))
+def on_job_board(url: Column) -> Column:
+    return media_from_url(url).isNotNull()
 
 
 def postings_from_app_state(pages: DataFrame) -> DataFrame:
-    """Merged app-state fields per fetch, for fetches with scored app-state objects."""
-    rows = pages.filter(F.size("app_nodes") > 0).select("fetch_id", "url", app_state_layer(F.col("app_nodes")).alias("a"))
-    return rows.select("fetch_id", "url", *[F.col("a")[f].alias(f) for f in ENRICHMENT_FIELDS])
+    """Merged job fields per fetch, for job-board pages whose application state has some."""
+    rows = pages.filter((F.size("objects") > 0) & on_job_board(F.col("url"))).select("fetch_id", "url", app_state_layer(F.col("objects")).alias("a"))
+    return rows.filter(F.col("a").isNotNull()).select("fetch_id", "url", *[F.col("a")[f].alias(f) for f in ENRICHMENT_FIELDS])
 
 
-def script_job_type(script_text: Column) -> Column:
-    """Employment type from the first key pattern whose first match classifies."""
-    def first_classified(combined: Column) -> Column:
-        matches = F.array(*[F.regexp_extract(combined, "(?iU)" + p, 1) for p in SCRIPT_JOB_TYPE_PATTERNS])
-        classes = F.transform(matches, lambda m: classify_lowered(F.lower(repair_text(strip(m)))))
-        return F.get(F.filter(classes, lambda c: c.isNotNull()), 0)
-    return F.when(script_text.isNotNull(), let(repair_text(script_text), first_classified))
+def script_job_type(postings: Column, objects: Column) -> Column:
+    """First employment type among the page's JSON objects that names a known class."""
+    names = APP_STATE_NAMES["employment_type"]
+    kinds = F.transform(F.concat(postings, objects), lambda o: classify_job_type(F.concat_ws(", ", *(F.get_json_object(o, f"$.{n}") for n in names))))
+    return F.get(F.filter(kinds, lambda kind: kind.isNotNull()), 0)
 
 
 def job_type_from_scripts(pages: DataFrame) -> DataFrame:
-    return pages.select("fetch_id", "url", script_job_type(F.col("script_text")).alias("job_type")).filter(
+    return pages.select("fetch_id", "url", script_job_type(F.col("postings"), F.col("objects")).alias("job_type")).filter(
         F.col("job_type").isNotNull())
 
 
@@ -177,7 +234,8 @@ def page_metadata(pages: DataFrame) -> DataFrame:
         "fetch_id", "url",
         page_title(F.col("has_og_title"), F.col("og_title"), F.col("head_title")).alias("title"),
         tag_free(F.col("og_description")).alias("description"),
-        clean(F.col("body_text")).alias("body_text"),
+        F.when(F.length("body_text") > SHOWN_TEXT, F.concat(F.substring("body_text", 1, SHOWN_TEXT), F.lit("…")))
+        .otherwise(F.col("body_text")).alias("body_text"),
     )
 
 
@@ -191,11 +249,11 @@ def page_enrichment_row(pages: DataFrame) -> DataFrame:
     title = repair_text(page_title(F.col("has_og_title"), F.col("og_title"), F.col("head_title")))
     layers = pages.select(
         *keys,
-        F.coalesce(_jsonld_layer(F.col("ld_nodes")), _empty_layer()).alias("ld"),
-        F.coalesce(app_state_layer(F.col("app_nodes")), _empty_layer()).alias("app"),
+        F.coalesce(_jsonld_layer(F.col("postings")), _empty_layer()).alias("ld"),
+        F.coalesce(F.when(on_job_board(F.col("url")), app_state_layer(F.col("objects"))), _empty_layer()).alias("app"),
         title.alias("meta_title"),
         repair_text(F.col("body_text")).alias("body"),
-        script_job_type(F.col("script_text")).alias("script_job_type"),
+        script_job_type(F.col("postings"), F.col("objects")).alias("script_job_type"),
         tag_free(F.col("og_description")).alias("og_description"),
     )
     ld, app, body = F.col("ld"), F.col("app"), F.col("body")

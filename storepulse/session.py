@@ -104,15 +104,3 @@ def prepare(spark: SparkSession) -> SparkSession:
     apply_session_defaults(spark)
     checkpoint_base(spark)
     return spark
-
-
-def spread(df, min_partitions: int | None = None):
-    """Repartition only when a scan has fewer splits than the cluster has cores.
-
-    A few large files already give thousands of splits, and then nothing is
-    shuffled; a small single-file table would otherwise be parsed by one task.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
