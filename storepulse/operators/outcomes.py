@@ -117,8 +117,7 @@ def classify_attempts(responses: DataFrame, listing_counts: DataFrame) -> DataFr
         .when((status >= 400) & (status < 500), "error")
         .otherwise("retry")
     )
-    message = F.coalesce(F.when(F.col("_err_len") > 0, F.col("_body_err")), F.col("error"),
-                         F.when(status.isNotNull(), F.concat(F.lit("HTTP "), status.cast("string"))))
+    message = F.coalesce(F.when(F.col("_err_len") > 0, F.col("_body_err")), F.col("error"))
     return r.select(
         *REQUEST_KEY, "provider_rank", "attempt_no", "response_id", "received_at",
         F.when(F.col("provider") == "json", json_outcome).otherwise(html_outcome).alias("attempt_outcome"),

@@ -62,10 +62,6 @@ def extract_error_rows(export: DataFrame) -> DataFrame:
     return export.filter(is_error_row(F.col("status"))).select("export_row", *IDENTITY)
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(0))
-
-
 def sanitize_error_rows(errors: DataFrame) -> DataFrame:
     """Trimmed error records, one per case-sensitive store code (the earliest), with drop counts.
 
@@ -77,12 +73,16 @@ def sanitize_error_rows(errors: DataFrame) -> DataFrame:
         F.min_by(F.struct("export_row", *IDENTITY[1:]), F.col("export_row")).alias("r"), F.count("*").alias("_n"))
     counts = t.agg(
         F.count_if(F.col("store_code").isNull()).alias("empty_ids"),
-        (F.count_if(F.col("store_code").isNotNull()) - F.countDistinct("store_code")).alias("duplicate_ids"),
+        (F.count("store_code") - F.count_distinct("store_code")).alias("duplicate_ids"),
+        F.count("store_code").alias("_records"),
     )
     records = kept.select(F.col("r.export_row").alias("export_row"), "store_code",
                           *[F.col("r")[c].alias(c) for c in IDENTITY[1:]])
-    return _one_row(counts).join(_one_row(records), "_one", "left").select(
-        "export_row", *IDENTITY, F.col("empty_ids").cast("bigint"), F.col("duplicate_ids").cast("bigint"))
+    # The counts are one row, so they go to the records as values and not by a join.
+    counted = records.withColumns({c: F.coalesce(counts.select(c).scalar(), F.lit(0)) for c in ("empty_ids", "duplicate_ids")})
+    none_left = counts.filter(F.col("_records") == 0).select(
+        *[F.lit(None).cast(records.schema[c].dataType).alias(c) for c in records.columns], "empty_ids", "duplicate_ids")
+    return counted.unionByName(none_left)
 
 
 def export_run(export: DataFrame, runs: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ s AS (SELECT run_key, row_index, row_number() OVER (PARTITION BY run_key ORDER B
       FROM (SELECT DISTINCT run_key, row_index FROM e)),
 k AS (SELECT e.*, CAST(floor(s.ordinal / a.batch_size) + 1 AS INTEGER) AS bnum
       FROM e JOIN s USING (run_key, row_index) JOIN acquisition_runs a USING (run_key))
-SELECT run_key, bnum AS batch_num, run_key || '-batch-' || lpad(CAST(bnum AS VARCHAR), 4, '0') AS label,
+SELECT run_key, bnum AS batch_num, run_key || '-batch-' || printf('%04d', bnum) AS label,
        count(*) FILTER (WHERE status = 'success') AS success,
        count(*) FILTER (WHERE status = 'no_result') AS no_result,
        count(*) FILTER (WHERE status = 'error') AS error,
@@ -174,7 +174,7 @@ def batch_outcomes(feed: DataFrame, runs: DataFrame, max_queries: int = FAILED_Q
     )
     return agg.select(
         "run_key", "batch_num",
-        F.concat(F.col("run_key"), F.lit("-batch-"), F.lpad(F.col("batch_num").cast("string"), 4, "0")).alias("label"),
+        F.concat(F.col("run_key"), F.lit("-batch-"), F.format_string("%04d", "batch_num")).alias("label"),
         "success", "no_result", "error",
         F.transform(F.slice(F.col("_f"), 1, max_queries), lambda x: F.substring(x["query_string"], 1, max_chars)).alias("failed_queries"),
     )

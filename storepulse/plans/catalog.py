@@ -17,6 +17,7 @@ from storepulse.functions.titles import clean_title
 from storepulse.functions.encoding import repair_text
 from storepulse.functions.extractors import minimum_qualifications, posted_date, salary
 from storepulse.functions.job_types import classify_job_type, job_type_from_url
+from storepulse.functions.urls import resolve_listing_url
 from storepulse.operators import analytics, coverage, listings, outcomes, pages, recovery, reports, roster, search_terms
 from storepulse.plans.acquisition import Acquisition
 from storepulse.plans import recovery as recovery_plan
@@ -160,7 +161,7 @@ def extract_qualifications(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_media_query(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    return raw.select("response_id", "pos", attribute_media(F.col("url"), F.col("company")).alias("media_name"))
+    return raw.select("response_id", "pos", attribute_media(resolve_listing_url(F.col("url")), F.col("company")).alias("media_name"))
 
 
 # ----------------------------------------------------------------- detail pages
@@ -227,20 +228,25 @@ def store_results(spark: SparkSession, folder: str) -> DataFrame:
     return _acq(spark, folder).store_results
 
 
-def representative_listing(spark: SparkSession, folder: str) -> DataFrame:
+def _hit_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings, as extracted, of the response that decided each hiring store."""
     acq = _acq(spark, folder)
     hits = acq.latest_outcomes.filter(F.col("status") == "success").select("run_key", "store_idx", "response_id")
-    raw = acq.raw_listings.join(hits, ["run_key", "response_id"])
-    return coverage.representative_listing(raw, ["run_key", "store_idx"]).select(
+    return acq.raw_listings.join(hits, ["run_key", "response_id"])
+
+
+def representative_listing(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.representative_listing(_hit_listings(spark, folder), ["run_key", "store_idx"]).select(
         "run_key", "store_idx", "pos", "score", "job_title", "job_url")
 
 
 def store_media_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return _acq(spark, folder).coverage.drop("job_type", "representative_media")
+    return coverage.store_media_coverage(_hit_listings(spark, folder), ["run_key", "store_idx"]).drop("job_type", "representative_media")
 
 
 def representative_media_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.representative_media_flags(_acq(spark, folder).coverage, ["run_key", "store_idx"])
+    return coverage.representative_media_flags(
+        coverage.store_media_coverage(_hit_listings(spark, folder), ["run_key", "store_idx"]), ["run_key", "store_idx"])
 
 
 # ----------------------------------------------------------------- reports
@@ -282,7 +288,7 @@ def batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_export(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.format_export(_acq(spark, folder).store_results)
+    return reports.format_export(_acq(spark, folder).store_results_full.orderBy("pass_no", "store_idx"))
 
 
 # ----------------------------------------------------------------- recovery

@@ -70,15 +70,22 @@ def acquisition_run(tables: Tables, out_dir: str, run_key: str | None = None) ->
         os.path.join(out_dir, "validation_log"))
     results_dir = os.path.join(out_dir, "store_results")
     columns = [*acq.store_results.columns, "pass_no"]
-    finished = None
+    log_dir = os.path.join(out_dir, "processing_log")
+    finished = earlier_log = None
+    dead_letters = read_dead_letters(tables.dead_letter_lines)
     if path_exists(tables.spark, results_dir):
-        # Restart: stores already decided under the run key keep their rows and
-        # are not computed again; only the others (and their responses) are.
+        # Restart: stores decided without an error keep their rows and log and are not
+        # computed again. Failed ones are, since a later pass may have answered.
         prior = tables.spark.read.parquet(results_dir).join(acq.runs.select("run_key"), "run_key", "left_semi")
-        finished = materialize(prior.filter(F.col("status") != "pending").select(*columns), "finished_results")
+        finished = materialize(prior.filter(~F.col("status").isin("pending", "error")).select(*columns), "finished_results")
         todo = roster.stores_of_runs(acq.valid_stores, acq.runs).join(
             finished.select("run_key", "store_idx"), ["run_key", "store_idx"], "left_anti")
         acq = Acquisition(tables, run_key, only_stores=todo)
+        if path_exists(tables.spark, log_dir):
+            earlier_log = materialize(tables.spark.read.parquet(log_dir).join(
+                finished.select("run_key", "store_idx"), ["run_key", "store_idx"], "left_semi"), "finished_log")
+        if path_exists(tables.spark, os.path.join(out_dir, "dead_letters.current")):
+            dead_letters = exports.current_table(tables.spark, os.path.join(out_dir, "dead_letters"))
     rows = acq.store_results_full.select(*columns)
     if finished is not None:
         rows = rows.unionByName(finished)
@@ -86,11 +93,14 @@ def acquisition_run(tables: Tables, out_dir: str, run_key: str | None = None) ->
     # Every later output reads the stored results instead of recomputing them.
     results = tables.spark.read.parquet(results_dir).join(acq.runs.select("run_key"), "run_key", "left_semi")
     log = reports.processing_log(acq.pass_outcomes, acq.listing_counts)
-    log.write.mode("overwrite").parquet(os.path.join(out_dir, "processing_log"))
+    if earlier_log is not None:
+        log = log.unionByName(earlier_log)
+    log = materialize(log, "processing_log")
+    log.write.mode("overwrite").parquet(log_dir)
     log.filter(F.col("in_error_list")).write.mode("overwrite").parquet(os.path.join(out_dir, "error_list"))
     export = reports.format_export(results, keep=("run_key", "pass_no"))
     exports.write_export(export, os.path.join(out_dir, "export"))
-    dead = recovery.update_dead_letters(read_dead_letters(tables.dead_letter_lines), acq.pass_outcomes, acq.run_stores)
+    dead = recovery.update_dead_letters(dead_letters, acq.pass_outcomes, acq.run_stores)
     exports.replace_table(dead.join(acq.runs.select("run_key"), "run_key", "left_semi"), os.path.join(out_dir, "dead_letters"))
     summary = reports.run_summary(tables.roster, acq.runs, results, whole.responses).select(*SUMMARY_COLUMNS)
     history.append_run_history(history.history_rows(summary, acq.runs), os.path.join(out_dir, "run_history"))

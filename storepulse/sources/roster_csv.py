@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.sources.files import with_file_order
@@ -46,9 +46,14 @@ def detect_charset(spark: SparkSession, path: str) -> str:
     return SHIFT_JIS if bad else UTF8
 
 
+def _reader(spark: SparkSession, charset: str) -> DataFrameReader:
+    """Quoted cells may hold doubled quotes and line breaks."""
+    return spark.read.options(encoding=charset, inferSchema=False, multiLine=True, escape='"')
+
+
 def header_of(spark: SparkSession, path: str, charset: str) -> tuple[str, ...]:
-    first = spark.read.option("header", False).option("encoding", charset).csv(path).first()
-    headers = tuple((h or "").lstrip("﻿") for h in (first or []))
+    first = _reader(spark, charset).option("header", False).csv(path).first()
+    headers = tuple((h or "").lstrip("﻿").strip() for h in (first or []))
     return headers
 
 
@@ -62,7 +67,7 @@ def read_roster(spark: SparkSession, paths: list[str]) -> DataFrame:
         groups[(charset, header_of(spark, path, charset))].append(path)
     parts = []
     for (charset, headers), files in groups.items():
-        raw = spark.read.option("header", True).option("encoding", charset).option("inferSchema", False).csv(files)
+        raw = _reader(spark, charset).option("header", True).csv(files)
         raw = raw.toDF(*[f"_c{i}" for i in range(len(raw.columns))])
         cols = [F.col(c) for c in raw.columns]
         numbered = with_file_order(raw, keep=F.coalesce(*cols).isNotNull())

@@ -12,6 +12,8 @@ latest batch.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +54,10 @@ def publish_stream(tables: Tables, response_stream: DataFrame, work_dir: str, tr
             touched.withColumnRenamed("store_idx", "row_index"), ["run_key", "row_index"], "left_semi"
         ).dropDuplicates(["response_id"])
         fresh = decided_results(tables, so_far, touched)
-        before = landed(spark, published_dir, fresh.schema)
-        if before.take(1):
-            fresh = fresh.join(current_results(before), list(PUBLISHED_COLUMNS), "left_anti")
+        # A replayed batch is compared with the batches before it, never with its own first attempt.
+        before = current_results(landed(spark, published_dir, fresh.schema).filter(F.col("batch_id") < batch_id))
+        same = reduce(and_, (fresh[c].eqNullSafe(before[c]) for c in PUBLISHED_COLUMNS))
+        fresh = fresh.join(before, same, "left_anti")
         land(fresh, published_dir, batch_id)
 
     run_to_completion(response_stream, handle, os.path.join(work_dir, "checkpoint"), trigger)

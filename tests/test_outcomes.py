@@ -120,13 +120,16 @@ def test_latest_pass_replaces_errors(spark, small_dir):
 def test_restart_keeps_finished_rows(spark, small_dir):
     from storepulse.plans import runs
     from storepulse.session import prepare, shared_dir
+    from storepulse.sources.exports import current_table
     from storepulse.sources.tables import Tables
 
     tables = Tables(prepare(spark), small_dir)
     out = shared_dir(spark, "restart_test")
-    first = sorted(tuple(r) for r in runs.acquisition_run(tables, out).collect())
-    stored = sorted(tuple(r) for r in spark.read.parquet(f"{out}/store_results").collect())
-    again = sorted(tuple(r) for r in runs.acquisition_run(tables, out).collect())
-    restored = sorted(tuple(r) for r in spark.read.parquet(f"{out}/store_results").collect())
-    assert again == first
-    assert restored == stored
+    def outputs():
+        summary = runs.acquisition_run(tables, out)
+        logs = [spark.read.parquet(f"{out}/{name}") for name in ("store_results", "processing_log", "error_list")]
+        return [sorted(map(repr, df.collect())) for df in (summary, *logs, current_table(spark, f"{out}/dead_letters"))]
+
+    first = outputs()
+    assert all(first[:3])
+    assert outputs() == first

@@ -34,3 +34,7 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     plan = physical(catalog.listings_from_json(spark, small_dir))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(provider,json\)", plan)
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(http_status,200\)", plan)
+
+
+def test_error_records_are_counted_without_a_nested_loop(spark, small_dir):
+    assert "NestedLoop" not in physical(catalog.sanitize_error_rows(spark, small_dir))

@@ -53,3 +53,27 @@ def test_streamed_results_over_several_micro_batches(spark, small_dir):
     have = sorted(tuple(r) for r in streamed.select(*COLUMNS).collect())
     want = sorted(tuple(r) for r in batch.select(*COLUMNS).collect())
     assert have == want
+
+
+def test_replayed_batch_loses_no_published_store(spark, small_dir):
+    import os
+
+    from storepulse.session import prepare, shared_dir
+    from storepulse.sources.tables import Tables
+    from storepulse.streaming.landing import landed, stream_of
+    from storepulse.streaming.store_results import current_results, publish_stream
+
+    tables, work = Tables(prepare(spark), small_dir), shared_dir(spark, "replay_test")
+
+    def publish():
+        out = publish_stream(tables, stream_of(spark, f"{small_dir}/search_responses.parquet"), work)
+        schema = spark.read.parquet(out).drop("batch_id").schema
+        return sorted(map(repr, current_results(landed(spark, out, schema)).collect()))
+
+    first = publish()
+    # A crash after the results were written, but before the batch was marked as done.
+    commits = os.path.join(work.removeprefix("file:"), "checkpoint", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    os.remove(os.path.join(commits, f".{last}.crc"))
+    assert first and publish() == first
