@@ -165,7 +165,12 @@ def fit_classes(texts: DataFrame, text: str = "text", classes: int = 48, own_uni
     counts = materialize(texts.mapInArrow(_count_words, "word long, ending int, n long")
                          .groupBy("word", "ending").agg(F.sum("n").alias("n")), "word_counts")
     total = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("ending") == ENDINGS, F.col("n")))).first()
-    top = counts.where(F.col("ending") < ENDINGS).orderBy(F.desc("n"), "word").limit(common_words).toPandas()
+    # The commonest words are those above a count that few enough reach, so only they leave the executors.
+    plain, level = counts.where(F.col("ending") < ENDINGS), F.floor(F.log2("n") * 8)
+    levels = plain.groupBy(level.alias("level")).agg(F.count("*").alias("words")).toPandas().sort_values("level", ascending=False)
+    reached = levels["level"][levels["words"].cumsum() <= common_words]
+    least = int(reached.min()) if len(reached) else 1 << 20
+    top = plain.where(level >= least).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     words = np.append(top["word"].to_numpy(np.int64).view(np.uint64), END)
     n = np.append(top["n"].to_numpy(np.int64), total[2] or 0)
     units = np.where(np.arange(len(words)) < own_units, np.arange(len(words)) + ENDINGS + 1, -1)
