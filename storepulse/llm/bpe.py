@@ -32,7 +32,8 @@ ABOVE_TABLE = re.compile("[\U00010000-\U0010ffff]")
 # Encoded chunks that a task remembers before it starts afresh.
 KNOWN_CHUNKS = 300_000
 
-WHITE_SPACE = "\t-\r \x85\xa0  -     　"
+# Unicode's white space, as the inside of a character class.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _ranges(category: str, size: int) -> str:
