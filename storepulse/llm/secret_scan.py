@@ -45,8 +45,11 @@ def _compressor() -> zstandard.ZstdCompressor:
 
 
 def novelty(context: str, candidate: str) -> float:
-    """Compressed bytes that a string adds to its context, as a share of its length."""
-    before, whole = context.encode(), (context + candidate).encode()
+    """Compressed bytes that a string adds to its context, as a share of its length.
+
+    The identifiers come before the context, since very short texts are stored as they are.
+    """
+    before, whole = (IDENTIFIERS + text.encode() for text in (context, context + candidate))
     added = len(_compressor().compress(whole)) - len(_compressor().compress(before))
     return added / len(candidate)
 
