@@ -79,23 +79,23 @@ def _is_object(value: Column) -> Column:
     return value.startswith("{")
 
 
-def _part(value: Column, *names: str) -> Column:
+def json_part(value: Column, *names: str) -> Column:
     """First non-empty member of a JSON object's text."""
     return F.coalesce(*(clean(F.get_json_object(value, f"$.{name}")) for name in names))
 
 
-def _items(value: Column) -> Column:
+def json_items(value: Column) -> Column:
     """Elements of a JSON list's text; any other value is its own only element."""
     return F.coalesce(F.when(value.startswith("["), F.from_json(value, "array<string>")), F.array(value))
 
 
 def _first_usable(value: Column, as_text) -> Column:
-    return F.get(F.filter(F.transform(_items(value), as_text), lambda text: text.isNotNull()), 0)
+    return F.get(F.filter(F.transform(json_items(value), as_text), lambda text: text.isNotNull()), 0)
 
 
 def company_text(value: Column) -> Column:
     """An organisation's name, whether it is given as text, object or list."""
-    return _first_usable(value, lambda v: F.when(_is_object(v), _part(v, "name", "legalName")).otherwise(clean(v)))
+    return _first_usable(value, lambda v: F.when(_is_object(v), json_part(v, "name", "legalName")).otherwise(clean(v)))
 
 
 def location_text(value: Column) -> Column:
@@ -103,11 +103,11 @@ def location_text(value: Column) -> Column:
     def one(place: Column) -> Column:
         def joined(address: Column) -> Column:
             country = F.get_json_object(address, "$.addressCountry")
-            parts = [_part(address, name) for name in ("streetAddress", "addressLocality", "addressRegion", "postalCode")]
-            return clean(F.concat_ws(", ", *parts, F.when(_is_object(country), _part(country, "name")).otherwise(clean(country))))
+            parts = [json_part(address, name) for name in ("streetAddress", "addressLocality", "addressRegion", "postalCode")]
+            return clean(F.concat_ws(", ", *parts, F.when(_is_object(country), json_part(country, "name")).otherwise(clean(country))))
         address = F.coalesce(F.get_json_object(place, "$.address"), place)
         text = F.when(_is_object(address), joined(address)).otherwise(clean(address))
-        return F.when(_is_object(place), F.coalesce(text, _part(place, "name"))).otherwise(clean(place))
+        return F.when(_is_object(place), F.coalesce(text, json_part(place, "name"))).otherwise(clean(place))
     return _first_usable(value, one)
 
 
@@ -116,9 +116,9 @@ def salary_text(value: Column) -> Column:
     def one(amount: Column) -> Column:
         inner = F.get_json_object(amount, "$.value")
         figures = F.when(_is_object(inner), inner).otherwise(amount)
-        low, high = _part(figures, "minValue"), _part(figures, "maxValue")
-        number = F.when(low != high, F.concat_ws(" - ", low, high)).otherwise(F.coalesce(_part(figures, "value"), low, high))
-        currency = F.coalesce(_part(figures, "currency"), _part(amount, "currency"), F.lit("JPY"))
+        low, high = json_part(figures, "minValue"), json_part(figures, "maxValue")
+        number = F.when(low != high, F.concat_ws(" - ", low, high)).otherwise(F.coalesce(json_part(figures, "value"), low, high))
+        currency = F.coalesce(json_part(figures, "currency"), json_part(amount, "currency"), F.lit("JPY"))
         return F.when(_is_object(amount), F.concat(currency, F.lit(" "), number)).otherwise(clean(amount))
     return _first_usable(value, one)
 
@@ -128,8 +128,8 @@ def _posting(text: Column) -> Column:
     return let(F.from_json(text, POSTING_SHAPE), lambda node: F.struct(
         F.coalesce(clean(node["title"]), clean(node["name"])).alias("title"), company_text(node["hiringOrganization"]).alias("company"),
         location_text(node["jobLocation"]).alias("location"), salary_text(node["baseSalary"]).alias("salary"),
-        clean(F.array_join(_items(node["employmentType"]), ", ")).alias("employment_type"), clean(node["datePosted"]).alias("date_posted"),
-        node["description"].alias("description")))
+        clean(F.array_join(json_items(node["employmentType"]), ", ")).alias("employment_type"), clean(node["datePosted"]).alias("date_posted"),
+        node["description"].alias("description"), text.alias("json")))
 
 
 def fullest_posting(postings: Column) -> Column:
@@ -167,7 +167,7 @@ def _state_object(text: Column) -> Column:
     """Job fields of one application-state object, each from the first name that has it."""
     shape = ", ".join(f"{name} string" for names in APP_STATE_NAMES.values() for name in names)
     readers = {"company": company_text, "location": location_text, "salary": salary_text,
-               "employment_type": lambda v: clean(F.array_join(_items(v), ", "))}
+               "employment_type": lambda v: clean(F.array_join(json_items(v), ", "))}
     return let(F.from_json(text, shape), lambda o: F.struct(*(
         F.coalesce(*(readers.get(field, clean)(o[name]) for name in names)).alias(field) for field, names in APP_STATE_NAMES.items())))
 

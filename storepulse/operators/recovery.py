@@ -11,6 +11,8 @@ never a window over the code.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,7 +168,8 @@ def retry_audit(errors: DataFrame, records: DataFrame, retried: DataFrame, expor
                     F.count_if(F.col("status") == "error").alias("failed"), F.count("*").alias("_retry_rows"))
     b = export.agg(F.count("*").alias("rows_before"))
     a = merged.agg(F.count("*").alias("rows_after"))
-    row = _one_row(e).join(_one_row(r), "_one").join(_one_row(o), "_one").join(_one_row(b), "_one").join(_one_row(a), "_one")
+    counts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), (e, r, o, b, a))
+    row = counts.agg(*(F.max(c).alias(c) for c in counts.columns))
     skip = F.when(F.col("errors_found") == 0, F.lit("no_error_rows")).when(F.col("retried") == 0, F.lit("no_sanitized_records"))
     return row.select(
         F.col("errors_found").cast("bigint"), F.col("retried").cast("bigint"),

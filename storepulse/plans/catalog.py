@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder holding the tables
 (``acquisition_runs.parquet``, ``store_roster.parquet``, ...) and returns the
-job's result as a DataFrame over all runs in the folder, using default
-settings. Jobs that need a working folder (streams, written tables) take
+job's result as a DataFrame over all runs in the folder, or over the one run
+that ``run_key`` names, using default settings. Jobs that need a working folder (streams, written tables) take
 one under the session's checkpoint directory.
 """
 
@@ -18,12 +18,13 @@ from storepulse.functions.encoding import repair_text
 from storepulse.functions.extractors import minimum_qualifications, posted_date, salary
 from storepulse.functions.job_types import classify_job_type, job_type_from_url
 from storepulse.functions.urls import resolve_listing_url
-from storepulse.operators import analytics, coverage, listings, outcomes, pages, recovery, reports, roster, search_terms
+from storepulse.operators import analytics, archive, coverage, employers, listings, outcomes, pages, passes, recovery, reports, roster, search_terms
 from storepulse.plans.acquisition import Acquisition
 from storepulse.plans import recovery as recovery_plan
 from storepulse.plans import runs as run_plan
 from storepulse.sources.dead_letters import read_dead_letters as parse_dead_letters
 from storepulse.session import prepare, shared_dir
+from storepulse.sources import envelopes
 from storepulse.sources.tables import Tables
 
 
@@ -68,14 +69,14 @@ def normalize_locations(spark: SparkSession, folder: str) -> DataFrame:
     return search_terms.normalize_locations(roster.valid_stores(_tables(spark, folder).roster))
 
 
-def build_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+def build_search_requests(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
     """Requests of every run, written with the stores and validation log under the checkpoint folder."""
-    out = run_plan.write_search_requests(_tables(spark, folder), shared_dir(spark, "search_requests"))
+    out = run_plan.write_search_requests(_tables(spark, folder), shared_dir(spark, "search_requests"), run_key)
     return out.select(*search_terms.REQUEST_COLUMNS[1:])
 
 
-def search_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return search_terms.distinct_search_requests(run_plan.search_requests_of_runs(_tables(spark, folder)))
+def search_requests(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return search_terms.distinct_search_requests(run_plan.search_requests_of_runs(_tables(spark, folder), run_key))
 
 
 # ----------------------------------------------------------------- extraction
@@ -89,7 +90,8 @@ def listings_from_html(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_search_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.extract_search_listings(_tables(spark, folder).responses).drop("description", "card_text")
+    """Raw listings of all responses, written under the checkpoint folder with the count of unreadable bodies."""
+    return run_plan.write_search_listings(_tables(spark, folder), shared_dir(spark, "search_listings"))
 
 
 def resolve_listing_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,79 +192,79 @@ def enrich_detail_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.enrich_detail_pages(_tables(spark, folder).detail_pages)
 
 
-def enrichment_targets(spark: SparkSession, folder: str) -> DataFrame:
-    acq = _acq(spark, folder)
+def enrichment_targets(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    acq = _acq(spark, folder, run_key=run_key)
     hits = acq.request_outcomes.filter(F.col("outcome") == "hit").select("response_id")
     t = outcomes.enrichment_targets(acq.html_listings, F.col("result_limit")).join(hits, "response_id", "left_semi")
     return t.select("response_id", "pos", "url")
 
 
-def enrich_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return _acq(spark, folder).final_listings.filter(F.col("provider") == "html")
+def enrich_listings(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return _acq(spark, folder, run_key=run_key).final_listings.filter(F.col("provider") == "html")
 
 
 # ----------------------------------------------------------------- outcomes
 
-def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return _acq(spark, folder).request_outcomes.select(
+def request_outcomes(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return _acq(spark, folder, run_key=run_key).request_outcomes.select(
         "run_key", "row_index", "pass_no", "variant_rank", "provider", "outcome", "attempts", "response_id", "message")
 
 
-def resolve_provider_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    return _acq(spark, folder).variant_outcomes.select(
+def resolve_provider_fallback(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return _acq(spark, folder, run_key=run_key).variant_outcomes.select(
         "run_key", "row_index", "pass_no", "variant_rank", "outcome", "provider", "response_id", "message")
 
 
-def first_hit_per_store(spark: SparkSession, folder: str) -> DataFrame:
-    return _acq(spark, folder).pass_outcomes.select(
+def first_hit_per_store(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return _acq(spark, folder, run_key=run_key).pass_outcomes.select(
         "run_key", "store_idx", "pass_no", "status", "query_string", "attempted_queries", "matched_query",
         "attempts", "response_id", "error")
 
 
-def latest_pass_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return _acq(spark, folder).latest_outcomes.select(
+def latest_pass_outcomes(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return _acq(spark, folder, run_key=run_key).latest_outcomes.select(
         "run_key", "store_idx", "final_pass", "status", "query_string", "total_attempts")
 
 
-def store_results(spark: SparkSession, folder: str) -> DataFrame:
-    return _acq(spark, folder).store_results
+def store_results(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return _acq(spark, folder, run_key=run_key).store_results
 
 
-def _hit_listings(spark: SparkSession, folder: str) -> DataFrame:
+def _hit_listings(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
     """Listings, as extracted, of the response that decided each hiring store."""
-    acq = _acq(spark, folder)
+    acq = _acq(spark, folder, run_key=run_key)
     hits = acq.latest_outcomes.filter(F.col("status") == "success").select("run_key", "store_idx", "response_id")
     return acq.raw_listings.join(hits, ["run_key", "response_id"])
 
 
-def representative_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.representative_listing(_hit_listings(spark, folder), ["run_key", "store_idx"]).select(
+def representative_listing(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return coverage.representative_listing(_hit_listings(spark, folder, run_key), ["run_key", "store_idx"]).select(
         "run_key", "store_idx", "pos", "score", "job_title", "job_url")
 
 
-def store_media_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.store_media_coverage(_hit_listings(spark, folder), ["run_key", "store_idx"]).drop("job_type", "representative_media")
+def store_media_coverage(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return coverage.store_media_coverage(_hit_listings(spark, folder, run_key), ["run_key", "store_idx"]).drop("job_type", "representative_media")
 
 
-def representative_media_flags(spark: SparkSession, folder: str) -> DataFrame:
+def representative_media_flags(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
     return coverage.representative_media_flags(
-        coverage.store_media_coverage(_hit_listings(spark, folder), ["run_key", "store_idx"]), ["run_key", "store_idx"])
+        coverage.store_media_coverage(_hit_listings(spark, folder, run_key), ["run_key", "store_idx"]), ["run_key", "store_idx"])
 
 
 # ----------------------------------------------------------------- reports
 
-def processing_log(spark: SparkSession, folder: str) -> DataFrame:
-    acq = _acq(spark, folder)
+def processing_log(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    acq = _acq(spark, folder, run_key=run_key)
     return reports.processing_log(acq.pass_outcomes, acq.listing_counts)
 
 
-def publications_by_medium(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.publications_by_medium(_acq(spark, folder).store_results)
+def publications_by_medium(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return reports.publications_by_medium(_acq(spark, folder, run_key=run_key).store_results)
 
 
-def acquisition_run(spark: SparkSession, folder: str) -> DataFrame:
+def acquisition_run(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
     """The whole run of every roster, with all outputs written under the checkpoint folder."""
-    return run_plan.acquisition_run(_tables(spark, folder), shared_dir(spark, "acquisition_run"))
+    return run_plan.acquisition_run(_tables(spark, folder), shared_dir(spark, "acquisition_run"), run_key)
 
 
 def append_run_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,8 +275,8 @@ def write_export(spark: SparkSession, folder: str) -> DataFrame:
     return run_plan.export_round_trip(_tables(spark, folder), shared_dir(spark, "export"))
 
 
-def execution_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.execution_summary(run_plan.run_summary(_acq(spark, folder)))
+def execution_summary(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return reports.execution_summary(run_plan.run_summary(_acq(spark, folder, run_key=run_key)))
 
 
 def api_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,8 +289,8 @@ def batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.batch_outcomes(t.outcome_feed, t.runs)
 
 
-def format_export(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.format_export(_acq(spark, folder).store_results_full.orderBy("pass_no", "store_idx"))
+def format_export(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return reports.format_export(_acq(spark, folder, run_key=run_key).store_results_full.orderBy("pass_no", "store_idx"))
 
 
 # ----------------------------------------------------------------- recovery
@@ -321,29 +323,28 @@ def retry_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def error_retry_run(spark: SparkSession, folder: str) -> DataFrame:
-    return recovery_plan.ErrorRetry(_tables(spark, folder)).merged
+    """The export with its errors retried, written with the audit row under the checkpoint folder."""
+    return recovery_plan.ErrorRetry(_tables(spark, folder)).write(shared_dir(spark, "error_retry"))
 
 
-def pending_stores(spark: SparkSession, folder: str) -> DataFrame:
-    acq = _acq(spark, folder)
+def pending_stores(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    acq = _acq(spark, folder, run_key=run_key)
     dl = parse_dead_letters(acq.tables.dead_letter_lines)
     return recovery.pending_stores(acq.run_stores, acq.pass_outcomes, dl).drop("run_key")
 
 
-def update_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    acq = _acq(spark, folder)
-    dl = parse_dead_letters(acq.tables.dead_letter_lines)
-    return recovery.update_dead_letters(dl, acq.pass_outcomes, acq.run_stores)
+def update_dead_letters(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return run_plan.rewrite_dead_letters(_tables(spark, folder), shared_dir(spark, "dead_letters"), run_key)
 
 
 # ----------------------------------------------------------------- analytics
 
-def hiring_by_city_board(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.hiring_by_city_board(_acq(spark, folder).store_results)
+def hiring_by_city_board(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return analytics.hiring_by_city_board(_acq(spark, folder, run_key=run_key).store_results)
 
 
-def brand_hiring_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.brand_hiring_summary(_acq(spark, folder).store_results_full)
+def brand_hiring_summary(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return analytics.brand_hiring_summary(_acq(spark, folder, run_key=run_key).store_results_full)
 
 
 def duplicate_detail_fetches(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,8 +355,8 @@ def provider_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.provider_failure_rates(_tables(spark, folder).responses)
 
 
-def late_responses(spark: SparkSession, folder: str) -> DataFrame:
-    acq = _acq(spark, folder)
+def late_responses(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    acq = _acq(spark, folder, run_key=run_key)
     return analytics.late_responses(acq.tables.responses, acq.pass_outcomes, acq.runs)
 
 
@@ -364,8 +365,8 @@ def approx_companies_per_board(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_companies_per_board(listings.extract_search_listings(t.responses, keep=("run_key",)))
 
 
-def response_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    acq = _acq(spark, folder)
+def response_latency_quantiles(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    acq = _acq(spark, folder, run_key=run_key)
     return analytics.response_latency_quantiles(acq.pass_outcomes, acq.runs)
 
 
@@ -374,8 +375,8 @@ def run_over_run_changes(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.run_over_run_changes(acq.store_results, acq.runs)
 
 
-def next_request_wave(spark: SparkSession, folder: str) -> DataFrame:
-    acq = _acq(spark, folder)
+def next_request_wave(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    acq = _acq(spark, folder, run_key=run_key)
     reqs = run_plan.search_requests_of_runs(acq.tables)
     return analytics.next_request_wave(acq.run_stores, acq.pass_outcomes, acq.request_outcomes, reqs).drop("run_key")
 
@@ -387,10 +388,63 @@ def search_listings(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.search_listings(t.responses, raw, limit)
 
 
+def verify_employers(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    acq = _acq(spark, folder, run_key=run_key)
+    hits = acq.latest_outcomes.where("status = 'success'").select("run_key", "store_idx", "response_id")
+    hiring = roster.identity(acq.run_stores).join(hits, ["run_key", "store_idx"])
+    return employers.verify_employers(hiring, listings.extract_search_listings(acq.responses))
+
+
+def hourly_pay_by_city(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return employers.hourly_pay_by_city(pages.parsed_pages(_acq(spark, folder, run_key=run_key).detail_pages))
+
+
+# ----------------------------------------------------------------- passes and fetches
+
+def _searched(acq: Acquisition) -> DataFrame:
+    return passes.searched_passes(acq.pass_outcomes, acq.responses)
+
+
+def store_results_by_pass(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    acq = _acq(spark, folder, run_key=run_key)
+    return passes.store_results_by_pass(_searched(acq), acq.latest_outcomes, acq.listing_counts, acq.runs)
+
+
+def search_variant_yield(spark: SparkSession, folder: str, run_key: str | None = None) -> DataFrame:
+    return passes.search_variant_yield(_searched(_acq(spark, folder, run_key=run_key)))
+
+
+def detail_fetch_savings(spark: SparkSession, folder: str) -> DataFrame:
+    acq = _acq(spark, folder)
+    return passes.detail_fetch_savings(acq.tables.detail_requests, acq.tables.responses, acq.pass_outcomes)
+
+
+def land_detail_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of newly landed envelopes, added to a table under the checkpoint folder."""
+    t = _tables(spark, folder)
+    return envelopes.land_detail_pages(t.page_envelopes, t.detail_requests, t.detail_pages, shared_dir(spark, "landed_pages"))
+
+
+# ----------------------------------------------------------------- published files
+
+def link_store_identities(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.link_store_identities(_tables(spark, folder).export_archive)
+
+
+def store_hiring_history(spark: SparkSession, folder: str) -> DataFrame:
+    files = _tables(spark, folder).export_archive
+    return archive.store_hiring_history(files, archive.link_store_identities(files))
+
+
+def reconcile_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The published export against the live feed; differing stores are written under the checkpoint folder."""
+    return run_plan.write_reconciliation(_tables(spark, folder), shared_dir(spark, "reconciliation"))
+
+
 # ----------------------------------------------------------------- streams
 
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return run_plan.live_progress(_tables(spark, folder))
+    return run_plan.live_progress(_tables(spark, folder), shared_dir(spark, "stream_progress"))
 
 
 def scheduled_progress(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ When there is nothing to retry the export is returned unchanged.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import recovery
 from storepulse.operators.ordinal import with_ordinal
 from storepulse.plans.acquisition import Acquisition
+from storepulse.session import materialize
 from storepulse.sources.tables import Tables
 
 RETRY_PASS = 2
@@ -51,7 +53,7 @@ class ErrorRetry:
     @cached_property
     def retried(self) -> DataFrame:
         acq = self.retry_acquisition
-        return recovery.retry_results(self.records, self.export, acq.run_stores, acq.store_results_full)
+        return materialize(recovery.retry_results(self.records, self.export, acq.run_stores, acq.store_results_full), "retried_stores")
 
     @cached_property
     def retry_rows(self) -> DataFrame:
@@ -73,3 +75,14 @@ class ErrorRetry:
     def audit(self) -> DataFrame:
         return recovery.retry_audit(self.errors, self.records.filter(F.col("export_row").isNotNull()),
                                     self.retried, self.export, self.merged)
+
+    def write(self, out_dir: str) -> DataFrame:
+        """Write the merged export and the audit row, which says why nothing was retried if so.
+
+        The tables are ``out_dir``/export and ``out_dir``/audit. Returns the written export.
+        """
+        path = os.path.join(out_dir, "export")
+        self.merged.write.mode("overwrite").parquet(path)
+        self.merged = self.export.sparkSession.read.parquet(path)
+        self.audit.write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
+        return self.merged

@@ -7,13 +7,14 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.operators import recovery, reports, roster, search_terms
+from storepulse.operators import archive, listings, recovery, reports, roster, search_terms
 from storepulse.plans.acquisition import Acquisition
 from storepulse.session import materialize, path_exists, shared_dir
 from storepulse.sources import exports, history
 from storepulse.sources.dead_letters import read_dead_letters
-from storepulse.sources.tables import Tables
+from storepulse.sources.tables import Tables, filter_run
 from storepulse.streaming import feed, store_results as published
 from storepulse.streaming.landing import landed, stream_of
 
@@ -42,6 +43,39 @@ def write_search_requests(tables: Tables, out_dir: str, run_key: str | None = No
     return tables.spark.read.parquet(requests_dir)
 
 
+def write_search_listings(tables: Tables, out_dir: str, run_key: str | None = None) -> DataFrame:
+    """Write the raw listings of all landed responses and, per run, how many bodies could not be read.
+
+    The tables are ``out_dir``/listings and ``out_dir``/unreadable_bodies. Returns the written listings.
+    """
+    responses = filter_run(tables.responses, run_key)
+    path = os.path.join(out_dir, "listings")
+    listings.extract_search_listings(responses).drop("description", "card_text").write.mode("overwrite").parquet(path)
+    bodies = responses.where("http_status = 200").select(
+        "run_key", "response_id", listings.body_is_json(F.col("body")).alias("readable")).dropDuplicates(["response_id"])
+    bodies.groupBy("run_key").agg(F.count("*").alias("responses"), F.count_if(~F.col("readable")).alias("unreadable")).write.mode(
+        "overwrite").parquet(os.path.join(out_dir, "unreadable_bodies"))
+    return tables.spark.read.parquet(path)
+
+
+def rewrite_dead_letters(tables: Tables, out_dir: str, run_key: str | None = None) -> DataFrame:
+    """Bring the dead letters up to date as a new version of the table ``out_dir``/dead_letters.
+
+    Starts from the table if it exists, else from the landed dead-letter lines.
+    """
+    acq = Acquisition(tables, run_key)
+    path = os.path.join(out_dir, "dead_letters")
+    known = exports.current_table(tables.spark, path) if exports.has_table(tables.spark, path) else read_dead_letters(tables.dead_letter_lines)
+    return filter_run(exports.replace_table(recovery.update_dead_letters(known, acq.pass_outcomes, acq.run_stores), path), run_key)
+
+
+def write_reconciliation(tables: Tables, out_dir: str) -> DataFrame:
+    """Compare the published export with the live feed; stores that differ become the table ``out_dir``/differences."""
+    compared = materialize(archive.reconcile_export(tables.prior_export, tables.raw_outcome_feed, tables.roster, tables.runs), "reconciliation")
+    compared.where("result != 'equal'").write.mode("overwrite").parquet(os.path.join(out_dir, "differences"))
+    return compared
+
+
 SUMMARY_COLUMNS = (
     "run_key", "total_input_records", "valid_records", "skipped_records", "success_records",
     "no_result_records", "error_records", "pending_records", "api_requests", "success_rate")
@@ -58,8 +92,8 @@ def acquisition_run(tables: Tables, out_dir: str, run_key: str | None = None) ->
 
     Writes the validation log, store results (Parquet, partitioned by
     run_key), processing log and error list, the export CSV with a BOM and
-    Japanese headers (one folder per run), the updated dead letters (a new
-    folder, then the pointer is replaced) and one run-history row per
+    Japanese headers (one folder per run), the updated dead letters (as a
+    new version of their table) and one run-history row per
     finished run. Run again into the same ``out_dir`` (a restart), stores
     already decided under the run key keep their published rows and only the
     others are computed. Returns the run summary rows.
@@ -84,7 +118,7 @@ def acquisition_run(tables: Tables, out_dir: str, run_key: str | None = None) ->
         if path_exists(tables.spark, log_dir):
             earlier_log = materialize(tables.spark.read.parquet(log_dir).join(
                 finished.select("run_key", "store_idx"), ["run_key", "store_idx"], "left_semi"), "finished_log")
-        if path_exists(tables.spark, os.path.join(out_dir, "dead_letters.current")):
+        if exports.has_table(tables.spark, os.path.join(out_dir, "dead_letters")):
             dead_letters = exports.current_table(tables.spark, os.path.join(out_dir, "dead_letters"))
     rows = acq.store_results_full.select(*columns)
     if finished is not None:
@@ -144,13 +178,22 @@ def valid_totals(tables: Tables) -> DataFrame:
     return stores.groupBy("run_key").agg(F.count("*").alias("total"))
 
 
-def live_progress(tables: Tables, trigger: dict | None = None) -> DataFrame:
-    """Progress per run over the landed outcome feed; late events always count.
+def follow_progress(tables: Tables, events: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the table ``out_dir``/progress current while a stream of outcome events runs.
 
-    A deployment passes ``{"processingTime": feed.PROGRESS_INTERVAL}``; the
-    default streams what is available and stops.
+    Every 15 seconds, unless another trigger is given, new events are landed and the
+    progress of all runs becomes a new version of the table
+    (``exports.current_table``). Started again with the same ``out_dir``, it goes on
+    where it stopped.
     """
-    return feed.progress(_feed_stream(tables, "stream_progress", trigger), valid_totals(tables))
+    return feed.keep_progress(events, valid_totals(tables), out_dir, trigger or {"processingTime": feed.PROGRESS_INTERVAL})
+
+
+def live_progress(tables: Tables, out_dir: str) -> DataFrame:
+    """Progress per run after streaming the outcome feed to its end; late events always count."""
+    events = stream_of(tables.spark, os.path.join(tables.folder, "outcome_feed.parquet"))
+    follow_progress(tables, events, out_dir, {"availableNow": True}).awaitTermination()
+    return exports.current_table(tables.spark, os.path.join(out_dir, "progress"))
 
 
 def live_snapshots(tables: Tables, trigger: dict | None = None) -> DataFrame:

@@ -22,6 +22,9 @@ TABLE_NAMES = (
     "prior_export",
     "dead_letter_lines",
     "outcome_feed",
+    "detail_requests",
+    "page_envelopes",
+    "export_archive",
 )
 
 
@@ -70,6 +73,18 @@ class Tables:
     def dead_letter_lines(self) -> DataFrame:
         return self.read("dead_letter_lines")
 
+    @cached_property
+    def detail_requests(self) -> DataFrame:
+        return self.read("detail_requests")
+
+    @cached_property
+    def page_envelopes(self) -> DataFrame:
+        return self.read("page_envelopes")
+
+    @cached_property
+    def export_archive(self) -> DataFrame:
+        return self.read("export_archive")
+
     @cached_property
     def raw_outcome_feed(self) -> DataFrame:
         return self.read("outcome_feed")

@@ -158,3 +158,33 @@ def test_update_dead_letters(spark):
     assert set(out) == {1, 2, 3}
     assert (out[1].error, out[2].error, out[3].error) == ("new", "old", "first")
     assert out[3].store_name == "s3"
+
+
+def test_retry_writes_export_and_audit(spark, small_dir):
+    from storepulse.plans.recovery import ErrorRetry
+    from storepulse.session import prepare, shared_dir
+    from storepulse.sources.tables import Tables
+
+    tables = Tables(prepare(spark), small_dir)
+    out = shared_dir(spark, "retry_test")
+    merged = ErrorRetry(tables).write(out)
+    audit = spark.read.parquet(f"{out}/audit").first()
+    assert merged.count() == audit.rows_after == spark.read.parquet(f"{out}/export").count()
+    assert audit.rows_before == tables.prior_export.count()
+    unchanged = ErrorRetry(tables, tables.prior_export.where("status != 'エラー'"))
+    unchanged.write(f"{out}/none")
+    assert spark.read.parquet(f"{out}/none/audit").first().skip_reason == "no_error_rows"
+
+
+def test_tables_are_replaced_as_a_whole(spark):
+    from storepulse.session import shared_dir
+    from storepulse.sources import exports
+
+    path = shared_dir(spark, "versions_test")
+    assert not exports.has_table(spark, path)
+    exports.replace_table(spark.range(3), path)
+    # A version that was never marked as complete.
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version-000000000001-cut")
+    assert exports.current_table(spark, path).count() == 3
+    exports.replace_table(exports.current_table(spark, path).union(spark.range(2)), path)
+    assert exports.current_table(spark, path).count() == 5

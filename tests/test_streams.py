@@ -77,3 +77,30 @@ def test_replayed_batch_loses_no_published_store(spark, small_dir):
     os.remove(os.path.join(commits, last))
     os.remove(os.path.join(commits, f".{last}.crc"))
     assert first and publish() == first
+
+
+def test_progress_is_kept_while_events_arrive(spark, small_dir):
+    from storepulse.plans import runs
+    from storepulse.session import prepare, shared_dir
+    from storepulse.sources.exports import current_table
+    from storepulse.sources.tables import Tables
+
+    tables = Tables(prepare(spark), small_dir)
+    inbox, out = shared_dir(spark, "progress_inbox"), shared_dir(spark, "progress_test")
+    events = tables.raw_outcome_feed
+    middle = events.selectExpr("percentile(feed_id, 0.5)").first()[0]
+
+    def follow():
+        query = runs.follow_progress(tables, spark.readStream.schema(events.schema).parquet(inbox), out, {"processingTime": "1 second"})
+        query.processAllAvailable()
+        return query
+    events.where(F.col("feed_id") <= middle).write.mode("append").parquet(inbox)
+    query = follow()
+    assert query.isActive
+    early = current_table(spark, f"{out}/progress").first().done
+    query.stop()
+    events.where(F.col("feed_id") > middle).write.mode("append").parquet(inbox)
+    follow().stop()
+    late = current_table(spark, f"{out}/progress").collect()
+    assert early < late[0].done
+    assert late == runs.live_progress(tables, shared_dir(spark, "progress_whole")).collect()
