@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import re
 
+from storepulse.operators.listings import extract_search_listings
 from storepulse.plans import catalog
+from storepulse.sources.tables import Tables
 
 
 def physical(df) -> str:
@@ -20,7 +22,7 @@ def test_store_results_plan(spark, small_dir):
 
 
 def test_html_pass_is_the_only_python(spark, small_dir):
-    plan = physical(catalog.extract_search_listings(spark, small_dir))
+    plan = physical(extract_search_listings(Tables(spark, small_dir).responses))
     assert plan.count("MapInArrow") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     plan = physical(catalog.enrich_detail_pages(spark, small_dir))
