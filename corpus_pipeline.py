@@ -26,8 +26,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop recurring lines, and documents that consist of nothing else."""
-    kept = line_templates.drop_recurring_lines(docs)
+    """Drop recurring lines, and documents that consist of nothing else.
+
+    Long lines that only a few documents share stay: those documents are mostly near copies,
+    which the next stage finds and drops as a whole only while their text is complete.
+    """
+    kept = line_templates.drop_recurring_lines(docs, long_lines=5)
     changed = F.col("n_dropped_lines") > 0
     return (kept.where(~changed | (F.trim("text") != ""))
             .withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))

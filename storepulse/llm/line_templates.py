@@ -3,7 +3,8 @@
 A line's path through the tree is its number of words and its leading words,
 with words that hold a digit left open. Lines that end in one leaf and agree
 in most other places share a template, so variable fields don't hide
-boilerplate. The first line of each template stays.
+boilerplate. The first line of each template stays. Short lines are often alike by
+chance, so they have to recur more often than long ones.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from storepulse.llm.text import column_bytes, hashed_words, mix, quoted, row_sli
 from storepulse.session import materialize
 
 OPEN_FIELD = np.uint64(1)
+# Lines with fewer words are short, and lines with as many or more are long.
+SHORT_LINE, LONG_LINE = 4, 10
 LINE_SHAPE = "doc_id long, line_no int, leaf long, line long, places binary"
 
 
-def parse_lines(ids: pa.Array, column: pa.Array, least_words: int) -> pa.RecordBatch:
-    """Leaf, hash and one byte for each word of every line with enough words."""
+def parse_lines(ids: pa.Array, column: pa.Array) -> pa.RecordBatch:
+    """Leaf, hash and one byte for each word of every line that has words."""
     data, bounds = column_bytes(column)
     base = bounds[0]
     inside = data[base:bounds[-1]]
@@ -33,22 +36,21 @@ def parse_lines(ids: pa.Array, column: pa.Array, least_words: int) -> pa.RecordB
     owner = np.searchsorted(bounds, starts, side="right") - 1
     number = np.arange(len(starts)) - np.searchsorted(starts, bounds[owner])
     digits = np.append(0, np.cumsum((inside > 47) & (inside < 58)))
-    words = np.where(digits[end - base] > digits[begin - base], OPEN_FIELD, words)
+    numbered = digits[end - base] > digits[begin - base]
     counts = np.bincount(line, minlength=len(starts))
-    keep = np.flatnonzero(counts >= least_words)
+    # A short line of nothing but numbers has no wording that others could share.
+    bare = (counts < SHORT_LINE) & (np.bincount(line[numbered], minlength=len(starts)) == counts)
+    words = np.where(numbered & ~bare[line], OPEN_FIELD, words)
+    keep = np.flatnonzero(counts)
     place = np.arange(len(line)) - (np.cumsum(counts) - counts)[line]
     # A third of the words, three at least, lead to the leaf.
     leading = place < np.maximum(3, counts[line] // 3)
     coded = mix(words + place.astype(np.uint64))
     first = (np.cumsum(counts) - counts)[keep]
     total = lambda values: np.add.reduceat(np.append(values, np.uint64(0)), np.append(first, len(values)))[:-1] if len(first) else first.astype(np.uint64)
-    if len(first) < np.count_nonzero(counts):  # words of dropped lines must not count for the line before them
-        dropped = counts[line] < least_words
-        coded = np.where(dropped, np.uint64(0), coded)
-        leading &= ~dropped
     whole = mix(total(coded) + counts[keep].astype(np.uint64))
     leaf = mix(total(np.where(leading, coded, np.uint64(0))) + counts[keep].astype(np.uint64))
-    places = (coded >> np.uint64(56)).astype(np.uint8)[counts[line] >= least_words].tobytes()
+    places = (coded >> np.uint64(56)).astype(np.uint8).tobytes()
     cuts = np.append(0, np.cumsum(counts[keep])).astype(np.int32)
     return pa.RecordBatch.from_arrays([
         ids.take(pa.array(owner[keep])).cast(pa.int64()), pa.array(number[keep].astype(np.int32)), pa.array(leaf.view(np.int64)),
@@ -93,19 +95,20 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 4, least_lines: int = 5,
-                    alike: float = 0.75) -> DataFrame:
+def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_lines: int = 5, short_lines: int = 20,
+                    long_lines: int = 2, alike: float = 0.75) -> DataFrame:
     """Places of lines to drop: doc_id and line_no (from 0).
 
-    A template recurs if ``least_lines`` lines of more than one document have it. Its first
-    line, by document id and place, isn't listed, nor are lines under ``least_words`` words.
+    A template recurs if ``least_lines`` lines of more than one document have it. Under four
+    words it takes ``short_lines`` of them, from ten words on ``long_lines``. Its first line, by
+    document id and place, isn't listed, nor are lines without words.
     """
     source = docs.select(F.col(quoted(doc_id)).alias("doc_id"), F.col(quoted(text)).alias("text")).where("text is not null")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in row_slices(column_bytes(batch.column(1))[1]):
-                yield parse_lines(batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), least_words)
+                yield parse_lines(batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a))
 
     lines = materialize(source.mapInArrow(parse, LINE_SHAPE), "lines")
     known = materialize(lines.groupBy("leaf", "line", "places").agg(
@@ -115,8 +118,10 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     merged = (known.join(shared, "leaf").select("leaf", "line", "places").repartition("leaf").sortWithinPartitions("leaf", "line")
               .mapInArrow(lambda batches: _merge(batches, alike), "line long, template long"))
     named = known.join(merged, "line", "left").withColumn("template", F.coalesce("template", "line"))
-    recurring = named.groupBy("template").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).where(
-        (F.col("n") >= least_lines) & (F.col("low") < F.col("high"))).select("template")
+    words = F.octet_length("places")
+    needed = F.when(words < SHORT_LINE, short_lines).when(words >= LONG_LINE, long_lines).otherwise(least_lines)
+    recurring = named.groupBy("template").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.max(needed).alias("needed")).where(
+        (F.col("n") >= F.col("needed")) & (F.col("low") < F.col("high"))).select("template")
     dropped = materialize(lines.select("doc_id", "line_no", "line").join(named.select("line", "template").join(recurring, "template"), "line")
                           .select("doc_id", "line_no", "template"), "lines")
     first = dropped.groupBy("template").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
