@@ -25,9 +25,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# A sensitive name, then within a few words a long string with a digit.
-NEARBY = re.compile(r"(?:key|token|secret|passw|pwd|auth|credential|bearer|private|signature)[^\n]{0,48}?"
-                    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])([A-Za-z0-9+/_=-]{16,})", re.IGNORECASE | re.ASCII)
+LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+# Rare words can be as new to the compressor as keys are, so strings of nothing but words in usual case are left out.
+WORDING = re.compile(r"(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|[+/_=-]++)++")
+# A sensitive name within a few words before a string.
+NAMED = re.compile(r"(?:key|token|secret|passw|pwd|auth|credential|bearer|private|signature)[^\n]{0,48}\Z", re.IGNORECASE | re.ASCII)
+NAMED_WITHIN = 48 + len("credential")
 
 # Names and idioms of source code, which keys don't resemble.
 IDENTIFIERS = (b"abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 public static private protected class function "
@@ -60,11 +63,11 @@ def find_secrets(text: str, least_novelty: float = 0.85, context: int = 256) ->
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(spans)
-    for m in NEARBY.finditer(text):
-        start, end = m.span(1)
-        if any(a < end and start < b for _, a, b in known):
+    for m in LONG.finditer(text):
+        start, end = m.span()
+        if WORDING.fullmatch(m[0]) or not NAMED.search(text, max(0, start - NAMED_WITHIN), start) or any(a < end and start < b for _, a, b in known):
             continue
-        if novelty(text[max(0, start - context):start] + text[end:end + context], m[1]) >= least_novelty:
+        if novelty(text[max(0, start - context):start] + text[end:end + context], m[0]) >= least_novelty:
             spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
