@@ -85,16 +85,17 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, pieces: list[bytes], text: str = "text", lang: str = "lang",
-                  max_documents: int = 1000, rounds: int = 3) -> LanguageModel:
+                  max_documents: int = 250, rounds: int = 3) -> LanguageModel:
     """Learn piece probabilities from labelled texts by expectation maximisation.
 
-    About ``max_documents`` texts, picked by their hash, are enough and bound the model's
-    input. Rows without a text or label are left out. Without any labelled text the
-    model knows no language.
+    About ``max_documents`` different texts of each language, picked by their hash, are enough
+    and bound the model's input; a rarer language gives all it has. Rows without a text or
+    label are left out. Without any labelled text the model knows no language.
     """
     rows = labelled.select(F.col(quoted(text)).alias("text"), F.col(quoted(lang)).alias("lang")).dropna()
-    total = rows.count()
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (max_documents << 20) / max(total, max_documents))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    share = F.lit(max_documents << 20) / F.greatest("texts", F.lit(max_documents))
+    picked = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share).select("lang", "text").distinct()
     words = (picked.select("lang", F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word"))
              .where("word != ''").groupBy("lang", "word").count().toPandas())
     languages = sorted(words["lang"].unique())
