@@ -4,7 +4,8 @@ Equal strings contain an equal anchor: the place in them whose surroundings
 have the smallest hash. So only the neighbourhoods of equal anchors can repeat.
 Neighbourhoods that are equal as a whole are settled by grouping. The others
 are gathered by anchor, sorted as one suffix array a part, and compared with
-their neighbours in it.
+their neighbours in it. Where an anchor has too many for that, the first place of
+each string is an aggregate, which every task prepares for its own rows.
 """
 
 from __future__ import annotations
@@ -204,6 +205,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(waiting)
 
 
+def _later_places(strings: DataFrame) -> DataFrame:
+    """(doc_id, low, high) of single strings that an earlier row holds too."""
+    # Two independent hashes stand for the string. Both tables are stored, so that Spark can split a common string's rows in the join.
+    strings = materialize(strings.select("anchor", F.xxhash64("text").alias("check"), "doc_id", "low"), "suffixes")
+    firsts = materialize(strings.groupBy("anchor", "check").agg(F.min(F.struct("doc_id", "low")).alias("first"), F.count("*").alias("n"))
+                         .where("n > 1").select("anchor", "check", "first"), "suffixes")
+    return strings.join(firsts, ["anchor", "check"]).where(F.struct("doc_id", "low") > F.col("first")).select("doc_id", "low", F.col("low").alias("high"))
+
+
 def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Starts of strings of 100 bytes that occur earlier: doc_id, low, high (both included).
 
@@ -219,11 +229,19 @@ def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                             "kinds": F.sum((~F.col("again")).cast("int")).over(anchor)}))
     judged = materialize(judged.where("again or mixed").select(
         "doc_id", "low", "high", "again", F.when(~F.col("again"), F.col("anchor")).alias("anchor"), (F.col("kinds") > CROWD).alias("crowded")), "suffixes")
-    open_regions = judged.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "low", "high", "crowded")).alias("regions"))
-    texts = source.join(open_regions, "doc_id").select("doc_id", "text", "regions").mapInArrow(
-        _open_texts, "anchor long, doc_id long, low long, text binary")
-    compared = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "doc_id long, low long, high long")
-    return judged.where("again").select("doc_id", "low", "high").union(compared)
+    found = judged.where("again").select("doc_id", "low", "high")
+
+    def texts(regions: DataFrame) -> DataFrame:
+        listed = regions.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "low", "high", "crowded")).alias("regions"))
+        return source.join(listed, "doc_id").select("doc_id", "text", "regions").mapInArrow(
+            _open_texts, "anchor long, doc_id long, low long, text binary")
+
+    crowded = judged.where("not again and crowded")
+    if not crowded.isEmpty():
+        found = found.union(_later_places(texts(crowded)))
+    compared = texts(judged.where("not again and not crowded")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _compare, "doc_id long, low long, high long")
+    return found.union(compared)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
