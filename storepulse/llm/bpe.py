@@ -152,12 +152,12 @@ class BytePairModel:
         counts = np.concatenate([[0], np.cumsum(token_ends)])[ends] * 4
         return [ids[a:b] for a, b in zip([0, *counts[:-1].tolist()], counts.tolist())]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text; the special tokens' own strings become their ids."""
+    def encode(self, texts: list[str], specials: bool = True) -> list[bytes]:
+        """Ids of each text; the special tokens' own strings become their ids, or are plain text without ``specials``."""
         rows: list[list] = []
         for text in texts:
             find = chunk_pattern(0x110000 if ABOVE_TABLE.search(text) else 0x10000).findall
-            if self.split is None or not self.split.search(text):
+            if not specials or self.split is None or not self.split.search(text):
                 rows.append(find(text))
                 continue
             plain, specials = self.split.split(text), self.split.findall(text)

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, class_model, decontaminate, language, line_templates, ngram_join, secret_scan, sharding, suffix_dedup, topk_search
+from storepulse.llm import (bpe, class_model, decontaminate, language, license_scan, line_templates, ngram_join, phrases, secret_scan, sharding,
+                            suffix_dedup, token_alignment, topk_search)
 from storepulse.llm.pieces import read_ranks
+from storepulse.session import materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +97,30 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
     return cut.select("doc_id", (F.octet_length("kept") + lost).cast("long").alias("n_bytes"), lost.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tokens of two vocabularies stand for the same bytes, as counts and a digest of each document's groups."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), definition, model, keep=["doc_id"])
+    n_links = F.size("links").cast("long")
+    aligned = materialize(aligned.select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256"), "links"), "aligned")
+    return token_alignment.weigh_links(aligned, token_alignment.count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest phrases of up to five words in every language of the documents."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or stated in every document, and where."""
+    return license_scan.scan_licenses(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.col("phrase_labels").alias("base_labels"), "labels", "score")

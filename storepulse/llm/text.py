@@ -27,6 +27,11 @@ _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 class HashIndex:
     """Finds 64-bit keys in a fixed set through a table of their leading bits."""
 
@@ -91,15 +96,16 @@ def row_slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[i
         first = min(last, rows)
 
 
-def hashed_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hashed_words(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a run of rows, lower-cased in A-Z and split at ASCII white space.
 
-    ``bounds`` are the rows' offsets into ``data``. Returns each word's 64-bit
+    ``bounds`` are the rows' offsets into ``data``. ``letters`` tells for each byte
+    whether it belongs to words, where they split elsewhere. Returns each word's 64-bit
     hash, its row (from 0), and its start and end offsets.
     """
     base = bounds[0]
     raw = _LOWER[data[base:bounds[-1]]]
-    inside = _IS_WORD[raw]
+    inside = letters[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = (bounds[1:-1] - base)[(bounds[1:-1] < bounds[-1])]
