@@ -11,8 +11,8 @@ from storepulse.functions.text import let
 # kana, CJK ideographs (incl. extension A), Hangul syllables, full-width forms.
 CJK_PATTERN = r"[\x{3000}-\x{303f}\x{3040}-\x{30ff}\x{3400}-\x{9fff}\x{ac00}-\x{d7af}\x{ff00}-\x{ffef}]"
 
-# cp1252 puts printable characters where Latin-1 has C1 controls (0x80-0x9F);
-# mapping them back lets one Latin-1 encode cover both readings.
+# cp1252 puts printable characters where Latin-1 has C1 controls (0x80-0x9F).
+# Mapping them back lets a Latin-1 encode stand for a cp1252 one.
 _CP1252_HIGH = [(bytes([b]).decode("cp1252"), chr(b)) for b in range(0x80, 0xA0)
                 if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)]
 _CP1252_FROM = "".join(c for c, _ in _CP1252_HIGH)
@@ -26,13 +26,15 @@ def cjk_count(col: Column) -> Column:
 def repair_text(col: Column) -> Column:
     """Undo a Latin-1/cp1252 misreading when that yields at least two more-CJK characters.
 
-    The repair is accepted only if the text re-encodes to single bytes, the
+    The repair is accepted only if one of the two codecs can encode the whole text, the
     bytes are valid UTF-8, and the result has at least two CJK characters and
     more than the original. Otherwise the value is returned unchanged.
     """
     def attempt(s: Column) -> Column:
         t = F.translate(s, _CP1252_FROM, _CP1252_TO)
-        encodable = t.rlike(r"^[\x{0}-\x{ff}]*$") & t.rlike(r"[\x{80}-\x{ff}]")
+        # Only one of the codecs knows C1 controls, only the other the signs in their place.
+        one_codec = (s == t) | ~s.rlike(r"[\x{80}-\x{9f}]")
+        encodable = t.rlike(r"^[\x{0}-\x{ff}]*$") & one_codec
         return F.when(encodable, F.try_validate_utf8(F.encode(t, "ISO-8859-1").cast("string")))
 
     def choose(s: Column) -> Column:

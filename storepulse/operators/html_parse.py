@@ -186,6 +186,29 @@ def map_search_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 # ---------------------------------------------------------------- detail pages
 
+# Keys and labels that name an employment type in scripts, the surest first. Any other key that
+# speaks of a type comes last.
+JOB_TYPE_KEYS = ("employmenttype", "employment_type", "jobtype", "job_type", "workstyle", "contracttype", "worktype",
+                 "employtype", "positiontype", "koyokeitai", "kinmukeitai", "雇用形態", "勤務形態")
+_NAMED_TEXT = re.compile(r'"([^"\n]{1,60})"\s*:\s*\[?\s*"([^"]+)"|(雇用形態|勤務形態)\s*[:：]\s*([^\s",]+)')
+
+
+def job_type_texts(scripts: str) -> list[str]:
+    """What scripts give as employment type: the first text of each known key, then those of other type keys."""
+    known: dict[str, str] = {}
+    others: dict[str, None] = {}
+    # Keys and values also count inside JSON that is held in a string.
+    for key, text, label, shown in _NAMED_TEXT.findall(scripts.replace("\\", "")):
+        name = (key or label).lower().removesuffix("s")
+        if name in JOB_TYPE_KEYS:
+            known.setdefault(name, text or shown)
+        elif "type" in name:
+            others[text] = None
+        for inner in (x for x in JOB_TYPE_KEYS[-2:] if x in text):
+            known.setdefault(inner, text.split(inner, 1)[1].lstrip(" :："))
+    return [known[k] for k in JOB_TYPE_KEYS if k in known] + list(others)
+
+
 # Keys under which JSON-LD nests further nodes.
 JSONLD_NEST_KEYS = ("@graph", "graph", "itemListElement", "mainEntity")
 
@@ -199,6 +222,7 @@ PAGE_SCHEMA = pa.schema([
     ("unread_scripts", pa.int32()),
     ("postings", pa.list_(pa.string())),
     ("objects", pa.list_(pa.string())),
+    ("job_types", pa.list_(pa.string())),
 ])
 
 
@@ -206,7 +230,7 @@ def _objects(document: Any, inner: Callable[[dict], Iterable]) -> Iterator[dict]
     """JSON objects of a document in reading order, going into lists and what ``inner`` names."""
     left = [document]
     while left:
-        value = left.pop()
+        value = _held_json(left.pop())
         if isinstance(value, dict):
             yield value
             left.extend(reversed(list(inner(value))))
@@ -214,25 +238,80 @@ def _objects(document: Any, inner: Callable[[dict], Iterable]) -> Iterator[dict]
             left.extend(reversed(value))
 
 
+# Tokens of a JavaScript literal that matter for reading it as JSON: strings, comments, names, commas
+# that nothing follows, and brackets.
+_TOKEN = re.compile(r"""(?P<text>"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|`(?:[^`\\]|\\.)*`)|(?P<skip>//[^\n]*|/\*.*?\*/|,(?=\s*[}\]]))"""
+                    r"""|(?P<number>-?\d[\w.+-]*)|(?P<name>[^\W\d][\w$]*|\$[\w$]*|!\d)|(?P<open>[{\[])|(?P<close>[}\]])""", re.S)
+_VALUES = {"true": "true", "false": "false", "null": "null", "undefined": "null", "NaN": "null", "!0": "true", "!1": "false"}
+_ESCAPE = re.compile(r"\\(?:u([0-9a-fA-F]{4})|x([0-9a-fA-F]{2})|(.))", re.S)
+_CONTROL = {"n": "\n", "t": "\t", "r": "\r", "b": "\b", "f": "\f", "v": "\v", "0": "\0", "\n": ""}
+# Where a script assigns or passes an object, a list or a string.
+_VALUE_START = re.compile(r"""[=(]\s*(?=[{\["'`])""")
+
+
+def _unescape(match: re.Match) -> str:
+    code = match[1] or match[2]
+    return chr(int(code, 16)) if code else _CONTROL.get(match[3], match[3])
+
+
+def read_literal(script: str, at: int) -> tuple[Any, int]:
+    """Value of the JavaScript literal that starts at ``at``, and where it ends.
+
+    Keys may lack quotes, strings may have any of the three kinds, and the last comma
+    may have nothing behind it. The value is None if it holds code, or never ends.
+    """
+    out, depth, last = [], 0, at
+    for token in _TOKEN.finditer(script, at):
+        kind, text = token.lastgroup, token[0]
+        out.append(script[last:token.start()])
+        last = token.end()
+        if kind == "text":
+            out.append(json.dumps(_ESCAPE.sub(_unescape, text[1:-1])))
+        elif kind == "name":
+            out.append(_VALUES.get(text) or json.dumps(text))
+        elif kind != "skip":
+            out.append(text)
+        depth += (kind == "open") - (kind == "close")
+        if depth <= 0:
+            try:
+                return json.loads("".join(out)), last
+            except ValueError:
+                return None, last
+    return None, len(script)
+
+
 def _json_documents(script: str) -> list[Any]:
-    """JSON values of a script: the whole of it, or object literals assigned to a name."""
-    reader = json.JSONDecoder()
+    """JSON values of a script: the whole of it, or the literals that it assigns or passes on."""
     if script.startswith(("{", "[")):
-        return [reader.decode(script)]
+        return [json.loads(script)]
     found, at = [], 0
-    while match := re.compile(r"=\s*(?=\{)").search(script, at):
+    while match := _VALUE_START.search(script, at):
         at = match.end()
         try:
-            value, at = reader.raw_decode(script, at)
-            found.append(value)
+            value, at = json.JSONDecoder().raw_decode(script, at)
         except ValueError:
-            at += 1
+            value, at = read_literal(script, at)
+        found.append(value)
     return found
 
 
+def _held_json(value: Any) -> Any:
+    """The document that a string holds, if it is JSON; any other value as it is."""
+    if isinstance(value, str) and value.lstrip()[:1] in ("{", "["):
+        try:
+            return json.loads(value)
+        except ValueError:
+            pass
+    return value
+
+
+def _encodable(texts: Iterable[str]) -> list[str]:
+    """Texts with question marks for halves of cut surrogate pairs."""
+    return [text.encode(errors="replace").decode() for text in texts]
+
+
 def _texts(objects: Iterable[dict]) -> list[str]:
-    """Objects as JSON text; halves of cut surrogate pairs become question marks."""
-    return [json.dumps(o, ensure_ascii=False).encode(errors="replace").decode() for o in objects]
+    return _encodable(json.dumps(o, ensure_ascii=False) for o in objects)
 
 
 def _names_posting(node: dict) -> bool:
@@ -252,7 +331,8 @@ def detail_page_fields(fetch_id: int, html: str | None) -> dict:
     postings: list[str] = []
     objects: list[str] = []
     unread = 0
-    for script in (n for n in nodes if n.tag == "script"):
+    scripts = [n for n in nodes if n.tag == "script"]
+    for script in scripts:
         try:
             documents = _json_documents(script.raw_text().strip())
             if "ld+json" in script.attrs.get("type", "").lower():
@@ -273,6 +353,7 @@ def detail_page_fields(fetch_id: int, html: str | None) -> dict:
         "unread_scripts": unread,
         "postings": postings,
         "objects": objects,
+        "job_types": _encodable(job_type_texts("\n".join(s.raw_text() for s in scripts))),
     }
 
 

@@ -1,7 +1,8 @@
 """Raw listings extracted from landed search responses.
 
-JSON responses carry ``jobs_results``; they are parsed with ``from_json``
-against a fixed schema, so a cut-off body simply yields no rows. HTML
+JSON responses carry ``jobs_results``, whose elements are parsed one by one with
+``from_json`` against a fixed schema: a cut-off body simply yields no rows, and an
+element that isn't a listing costs only itself. HTML
 responses wrap a rendered search page in ``results[0].content``; the page
 goes through the Arrow HTML pass once, which returns its anchors as an array
 so that link filtering, URL resolution and per-page de-duplication run as
@@ -31,12 +32,11 @@ APPLY_PREFIX_PATTERN = r"^(?:直接応募|応募)\s*[:：]\s*"
 
 _JOB_FIELDS = ("title", "job_title", "company_name", "company", "location", "job_location",
                "description", "snippet", "posted_at", "link")
-JSON_BODY_SCHEMA = (
-    "struct<error:string, jobs_results:array<struct<"
-    + ", ".join(f"{f}:string" for f in _JOB_FIELDS)
-    + ", detected_extensions:struct<posted_at:string>"
-    + ", related_links:array<struct<link:string>>"
-    + ", apply_options:array<struct<link:string>>>>>"
+JOB_SCHEMA = (
+    ", ".join(f"{f} string" for f in _JOB_FIELDS)
+    + ", detected_extensions struct<posted_at:string>"
+    + ", related_links array<struct<link:string>>"
+    + ", apply_options array<struct<link:string>>"
 )
 SEARCH_PAGE_SPARK_SCHEMA = from_arrow_schema(html_parse.SEARCH_PAGE_SCHEMA)
 
@@ -68,11 +68,10 @@ def ok_responses(responses: DataFrame, provider: str) -> DataFrame:
 
 
 def json_listing_array(body: Column) -> Column:
-    """The ``jobs_results`` array of a JSON body without an error, else NULL."""
-    parsed = F.from_json(body, JSON_BODY_SCHEMA)
+    """The elements of ``jobs_results`` in a JSON body without an error, each as text, else NULL."""
     keys = body_keys(body)
     usable = F.array_contains(keys, "jobs_results") & ~F.array_contains(keys, "error")
-    return F.when(usable, parsed["jobs_results"])
+    return F.when(usable, F.from_json(F.get_json_object(body, "$.jobs_results"), "array<string>"))
 
 
 def listings_from_json(responses: DataFrame, limit: int | Column = DEFAULT_JSON_LIMIT,
@@ -80,9 +79,10 @@ def listings_from_json(responses: DataFrame, limit: int | Column = DEFAULT_JSON_
     """First ``limit`` entries of ``jobs_results`` per JSON response, one field per alias pair."""
     lim = limit if isinstance(limit, Column) else F.lit(limit)
     jobs = ok_responses(responses, "json").select(
-        "response_id", *keep, F.posexplode(F.slice(json_listing_array(F.col("body")), F.lit(1), lim)).alias("pos", "j")
+        "response_id", *keep, F.posexplode(F.slice(json_listing_array(F.col("body")), F.lit(1), lim)).alias("pos", "text")
     )
-    jobs = jobs.dropDuplicates(["response_id", "pos"])
+    jobs = jobs.filter(F.col("text").startswith("{")).dropDuplicates(["response_id", "pos"])
+    jobs = jobs.select("response_id", *keep, "pos", F.from_json("text", JOB_SCHEMA).alias("j"))
     j = F.col("j")
     url = F.coalesce(
         clean(F.get(j["related_links"], 0)["link"]), clean(j["link"]), clean(F.get(j["apply_options"], 0)["link"])

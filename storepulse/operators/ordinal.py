@@ -9,7 +9,7 @@ position inside a bucket from a window bounded by the bucket width.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,3 +35,20 @@ def with_ordinal(df: DataFrame, order_key: str, name: str = "ordinal", partition
         .withColumn(name, (F.col("_offset") + F.row_number().over(inner) - 1).cast("bigint"))
         .drop("_bucket", "_offset")
     )
+
+
+def with_running(df: DataFrame, order_key: str, name: str, value: Column, partition: tuple[str, ...], largest: bool = False,
+                 bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Add ``name``: the sum (or largest) of ``value`` from the first row of the partition to this one.
+
+    ``order_key`` must be a non-negative integer, unique within a partition.
+    """
+    parts, fold = list(partition), F.max if largest else F.sum
+    keyed = df.withColumns({"_bucket": F.floor(F.col(order_key) / F.lit(bucket_width)), "_value": value})
+    totals = keyed.groupBy(*parts, "_bucket").agg(fold("_value").alias("_total"))
+    earlier = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*parts, "_bucket", fold("_total").over(earlier).alias("_before"))
+    here = fold("_value").over(Window.partitionBy(*parts, "_bucket").orderBy(order_key).rowsBetween(Window.unboundedPreceding, 0))
+    joined = keyed.join(before, [*parts, "_bucket"])
+    total = F.greatest("_before", here) if largest else F.coalesce("_before", F.lit(0)) + here
+    return joined.withColumn(name, total).drop("_bucket", "_value", "_before")

@@ -101,7 +101,8 @@ def classify_attempts(responses: DataFrame, listing_counts: DataFrame) -> DataFr
     counts = listing_counts.select("response_id", F.col("listings").alias("_n"))
     status = F.col("http_status")
     n = F.coalesce(F.col("_n"), F.lit(0))
-    body_err = body_error(F.col("body"))
+    # Only the JSON provider reports errors in the body; HTML envelopes aren't parsed for them.
+    body_err = F.when(F.col("provider") == "json", body_error(F.col("body")))
     html_outcome = F.when(status == 200, F.when(n > 0, "hit").otherwise("empty")).otherwise("retry")
     # Project the attempt down to small columns before the de-duplication shuffle.
     small = responses.select(
@@ -127,7 +128,12 @@ def classify_attempts(responses: DataFrame, listing_counts: DataFrame) -> DataFr
 
 def request_outcomes(responses: DataFrame, listing_counts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One outcome per request: the first decisive attempt, else error after all retries, else pending."""
-    a = classify_attempts(responses, listing_counts).filter(F.col("attempt_no") <= max_attempts)
+    return reduce_attempts(classify_attempts(responses, listing_counts), max_attempts)
+
+
+def reduce_attempts(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """``request_outcomes`` of attempts that ``classify_attempts`` has judged."""
+    a = attempts.filter(F.col("attempt_no") <= max_attempts)
     decisive = F.col("attempt_outcome") != "retry"
     agg = a.groupBy(*REQUEST_KEY).agg(
         F.min("provider_rank").alias("provider_rank"),

@@ -7,7 +7,7 @@ below are column expressions over that row:
 * JSON-LD: the fullest schema.org JobPosting node of the page;
 * app state: embedded application JSON objects of job boards, best-scored
   first, merged field by field until six fields are known;
-* scripts: the first employment type that any of these objects names;
+* scripts: the surest employment type that any script names;
 * metadata: Open Graph or ``<title>`` title, description and body text.
 
 ``enrich_detail_pages`` merges them per field and keeps one row per
@@ -203,16 +203,13 @@ def postings_from_app_state(pages: DataFrame) -> DataFrame:
     return rows.filter(F.col("a").isNotNull()).select("fetch_id", "url", *[F.col("a")[f].alias(f) for f in ENRICHMENT_FIELDS])
 
 
-def script_job_type(postings: Column, objects: Column) -> Column:
-    """First employment type among the page's JSON objects that names a known class."""
-    names = APP_STATE_NAMES["employment_type"]
-    kinds = F.transform(F.concat(postings, objects), lambda o: classify_job_type(F.concat_ws(", ", *(F.get_json_object(o, f"$.{n}") for n in names))))
-    return F.get(F.filter(kinds, lambda kind: kind.isNotNull()), 0)
+def script_job_type(texts: Column) -> Column:
+    """First of the employment types that a page's scripts name which belongs to a known class."""
+    return F.get(F.filter(F.transform(texts, classify_job_type), lambda kind: kind.isNotNull()), 0)
 
 
 def job_type_from_scripts(pages: DataFrame) -> DataFrame:
-    return pages.select("fetch_id", "url", script_job_type(F.col("postings"), F.col("objects")).alias("job_type")).filter(
-        F.col("job_type").isNotNull())
+    return pages.select("fetch_id", "url", script_job_type(F.col("job_types")).alias("job_type")).filter(F.col("job_type").isNotNull())
 
 
 def page_title(has_og: Column, og_title: Column, head_title: Column) -> Column:
@@ -253,7 +250,7 @@ def page_enrichment_row(pages: DataFrame) -> DataFrame:
         F.coalesce(F.when(on_job_board(F.col("url")), app_state_layer(F.col("objects"))), _empty_layer()).alias("app"),
         title.alias("meta_title"),
         repair_text(F.col("body_text")).alias("body"),
-        script_job_type(F.col("postings"), F.col("objects")).alias("script_job_type"),
+        script_job_type(F.col("job_types")).alias("script_job_type"),
         tag_free(F.col("og_description")).alias("og_description"),
     )
     ld, app, body = F.col("ld"), F.col("app"), F.col("body")

@@ -13,6 +13,7 @@ parsed where they are read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -39,15 +40,18 @@ class Acquisition:
     at once (the results carry ``run_key``). ``char_limit`` and
     ``max_variants`` shape the search variants; ``use_jp_names=False`` and
     ``force_job_suffix=True`` give the retry flavour of the variants.
-    ``responses`` replaces the landed responses (a streaming job passes what
-    has landed so far) and ``only_stores`` limits the stores computed.
+    ``responses`` replaces the landed responses (a streaming job passes a
+    micro-batch) and ``only_stores`` limits the stores computed. ``find_pages``
+    gives the enriched detail pages that a table of listings links to, where
+    they are stored already; otherwise all landed pages are parsed.
     """
 
     def __init__(self, tables: Tables, run_key: str | None = None, *, char_limit: int = 150,
                  max_variants: int = 5, use_jp_names: bool = True, force_job_suffix: bool | None = None,
                  passes: tuple[int, ...] | None = None, responses: DataFrame | None = None,
-                 only_stores: DataFrame | None = None):
+                 only_stores: DataFrame | None = None, find_pages: Callable[[DataFrame], DataFrame] | None = None):
         self.tables = tables
+        self._find_pages = find_pages
         self._responses = responses
         self._only_stores = only_stores
         self.run_key = run_key
@@ -111,7 +115,9 @@ class Acquisition:
 
     @cached_property
     def raw_listings(self) -> DataFrame:
-        return listings.extract_search_listings(self.responses, F.col("result_limit"), keep=("run_key", "result_limit"))
+        found = listings.extract_search_listings(self.responses, F.col("result_limit"), keep=("run_key", "result_limit"))
+        # Looking up pages reads the listings once more, so they are stored first.
+        return materialize(found, "raw_listings") if self._find_pages else found
 
     @cached_property
     def parsed_pages(self) -> DataFrame:
@@ -119,6 +125,8 @@ class Acquisition:
 
     @cached_property
     def enrichment(self) -> DataFrame:
+        if self._find_pages:
+            return self._find_pages(self.html_listings)
         return pages.enrich_detail_pages(self.detail_pages, self.parsed_pages)
 
     @cached_property

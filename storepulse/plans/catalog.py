@@ -448,11 +448,11 @@ def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return run_plan.live_snapshots(_tables(spark, folder))
+    return run_plan.live_snapshots(_tables(spark, folder), shared_dir(spark, "scheduled_progress"))
 
 
 def stream_error_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return run_plan.live_error_alerts(_tables(spark, folder))
+    return run_plan.live_error_alerts(_tables(spark, folder), shared_dir(spark, "stream_error_alerts"))
 
 
 def stream_store_results(spark: SparkSession, folder: str) -> DataFrame:

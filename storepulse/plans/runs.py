@@ -166,11 +166,8 @@ def export_round_trip(tables: Tables, out_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- live views
 
-def _feed_stream(tables: Tables, purpose: str, trigger: dict | None = None, watermark: str | None = None):
-    work = shared_dir(tables.spark, purpose)
-    stream = stream_of(tables.spark, os.path.join(tables.folder, "outcome_feed.parquet"))
-    events_dir = feed.land_feed(stream, work, trigger, watermark)
-    return landed(tables.spark, events_dir, tables.raw_outcome_feed.schema).drop("batch_id")
+def _feed_stream(tables: Tables, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_of(tables.spark, os.path.join(tables.folder, "outcome_feed.parquet"), max_files_per_trigger)
 
 
 def valid_totals(tables: Tables) -> DataFrame:
@@ -181,30 +178,41 @@ def valid_totals(tables: Tables) -> DataFrame:
 def follow_progress(tables: Tables, events: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the table ``out_dir``/progress current while a stream of outcome events runs.
 
-    Every 15 seconds, unless another trigger is given, new events are landed and the
-    progress of all runs becomes a new version of the table
-    (``exports.current_table``). Started again with the same ``out_dir``, it goes on
-    where it stopped.
+    Every 15 seconds, unless another trigger is given, the progress of all runs becomes a
+    new version of the table (``exports.current_table``). Late events always count. Started
+    again with the same ``out_dir``, it goes on where it stopped.
     """
-    return feed.keep_progress(events, valid_totals(tables), out_dir, trigger or {"processingTime": feed.PROGRESS_INTERVAL})
+    totals = valid_totals(tables)
+    return feed.keep_counts(events, out_dir, {"progress": lambda counts: feed.counted_progress(counts, totals)},
+                            trigger or {"processingTime": feed.PROGRESS_INTERVAL})
 
 
 def live_progress(tables: Tables, out_dir: str) -> DataFrame:
-    """Progress per run after streaming the outcome feed to its end; late events always count."""
-    events = stream_of(tables.spark, os.path.join(tables.folder, "outcome_feed.parquet"))
-    follow_progress(tables, events, out_dir, {"availableNow": True}).awaitTermination()
+    """Progress per run after streaming the outcome feed to its end."""
+    follow_progress(tables, _feed_stream(tables), out_dir, {"availableNow": True}).awaitTermination()
     return exports.current_table(tables.spark, os.path.join(out_dir, "progress"))
 
 
-def live_snapshots(tables: Tables, trigger: dict | None = None) -> DataFrame:
-    """Scheduled snapshots per run over the feed landed behind a one-hour watermark."""
-    events = _feed_stream(tables, "scheduled_progress", trigger, feed.SNAPSHOT_WATERMARK)
-    return feed.hourly_snapshots(events)
+def follow_snapshots(events: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the table ``out_dir``/snapshots current while a stream of outcome events runs.
+
+    A snapshot has its final counts once an event more than an hour past the end of its own hour
+    was seen; the column ``closed`` then turns true. Later events for that hour are dropped.
+    """
+    return feed.keep_counts(events, out_dir, {"snapshots": feed.counted_snapshots}, trigger or {"processingTime": feed.PROGRESS_INTERVAL},
+                            feed.SNAPSHOT_WATERMARK)
+
+
+def live_snapshots(tables: Tables, out_dir: str) -> DataFrame:
+    """Scheduled snapshots per run after streaming the outcome feed to its end."""
+    follow_snapshots(_feed_stream(tables), out_dir, {"availableNow": True}).awaitTermination()
+    return exports.current_table(tables.spark, os.path.join(out_dir, "snapshots")).drop("closed")
 
 
-def live_error_alerts(tables: Tables, trigger: dict | None = None) -> DataFrame:
-    """Failure alerts per batch over the landed outcome feed."""
-    return feed.error_alerts(_feed_stream(tables, "stream_error_alerts", trigger))
+def live_error_alerts(tables: Tables, out_dir: str) -> DataFrame:
+    """Failure alerts per batch after streaming the outcome feed to its end."""
+    feed.keep_alerts(_feed_stream(tables), out_dir, {"availableNow": True}).awaitTermination()
+    return feed.landed_alerts(tables.spark, out_dir)
 
 
 def live_store_results(tables: Tables, max_files_per_trigger: int | None = None) -> DataFrame:

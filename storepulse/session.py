@@ -81,6 +81,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def materialize(df, purpose: str = "stage"):
     """Cut lineage by writing ``df`` as Parquet under the shared checkpoint folder and reading it back.
 

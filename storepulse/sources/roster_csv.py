@@ -1,23 +1,18 @@
 """Roster CSV files: charset detection, reading, and header conformance.
 
 Rosters arrive as CSV with English or Japanese headers, in UTF-8 or
-Shift-JIS. Files are grouped by (charset, header line) and each group is
-read in parallel with every cell a string. Rows keep their header names in a
-``cells`` map, so files with different headers share one DataFrame; header
-conformance then maps aliases to canonical columns with map lookups.
+Shift-JIS. All files are read together, with every cell a string. Rows keep their
+header names in a ``cells`` map, so files with different headers share one DataFrame;
+header conformance then maps aliases to canonical columns with map lookups.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.sources.files import with_file_order
+from storepulse.sources import csv_records
 
-UTF8 = "UTF-8"
-SHIFT_JIS = "Shift_JIS"
 # Header aliases after slugging (strip, lower-case, spaces to '_') -> canonical column.
 HEADER_ALIASES = {
     "store_code": ("取引先id", "storecode", "store_code"),
@@ -40,45 +35,15 @@ def slug(header: str) -> str:
     return header.strip().lower().replace(" ", "_")
 
 
-def detect_charset(spark: SparkSession, path: str) -> str:
-    """UTF-8 unless decoding as UTF-8 produces replacement characters; then Shift-JIS."""
-    bad = spark.read.text(path).filter(F.col("value").contains("�")).limit(1).count()
-    return SHIFT_JIS if bad else UTF8
-
-
-def _reader(spark: SparkSession, charset: str) -> DataFrameReader:
-    """Quoted cells may hold doubled quotes and line breaks."""
-    return spark.read.options(encoding=charset, inferSchema=False, multiLine=True, escape='"')
-
-
-def header_of(spark: SparkSession, path: str, charset: str) -> tuple[str, ...]:
-    first = _reader(spark, charset).option("header", False).csv(path).first()
-    headers = tuple((h or "").lstrip("﻿").strip() for h in (first or []))
-    return headers
-
-
 def read_roster(spark: SparkSession, paths: list[str]) -> DataFrame:
     """All roster lines of the files: ``source_file``, ``row_index`` (from 0 per file, after
     dropping all-empty lines), ``charset``, ``headers`` and ``cells`` (header -> string)."""
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    groups: dict[tuple[str, tuple[str, ...]], list[str]] = defaultdict(list)
-    for path in paths:
-        charset = detect_charset(spark, path)
-        groups[(charset, header_of(spark, path, charset))].append(path)
-    parts = []
-    for (charset, headers), files in groups.items():
-        raw = _reader(spark, charset).option("header", True).csv(files)
-        raw = raw.toDF(*[f"_c{i}" for i in range(len(raw.columns))])
-        cols = [F.col(c) for c in raw.columns]
-        numbered = with_file_order(raw, keep=F.coalesce(*cols).isNotNull())
-        cells = F.map_from_arrays(F.array(*[F.lit(h) for h in headers]), F.array(*cols))
-        parts.append(numbered.select(
-            "source_file", "row_index", F.lit(charset).alias("charset"),
-            F.array(*[F.lit(h) for h in headers]).alias("headers"), cells.alias("cells")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    records = csv_records.csv_records(spark, paths)
+    found = csv_records.headers(records)
+    named = spark.createDataFrame([(file, list(names)) for file, names in found.items()], "source_file string, headers array<string>")
+    rows = csv_records.data_rows(records, max(map(len, found.values()), default=1)).join(named, "source_file")
+    values = F.slice("cells", 1, F.size("headers"))
+    return rows.select("source_file", "row_index", "charset", "headers", F.map_from_arrays("headers", values).alias("cells"))
 
 
 def check_headers(headers: tuple[str, ...]) -> str:

@@ -51,3 +51,24 @@ def test_rules_search_the_whole_page_but_publish_its_start(spark):
     page = parsed(spark, {"u": body})
     assert pages.page_enrichment_row(page).first().minimum_qualifications == "a licence"
     assert len(pages.page_metadata(page).first().body_text) == 12_001
+
+
+def test_application_state_is_read_from_javascript_and_from_strings(spark):
+    plain = '<script>window.data = {"job": {"jobTitle": "Baker\'s", "companyName": "Nova"}};</script>'
+    literal = "<script>window.data = {job: {jobTitle: 'Baker\\'s', /* shop */ companyName: \"Nova\", count: undefined,},}; start()</script>"
+    held = '<script>window.data = JSON.parse("{\\"job\\": {\\"jobTitle\\": \\"Baker\'s\\", \\"companyName\\": \\"Nova\\"}}")</script>'
+    code = "<script>window.data = {job: function() { return {jobTitle: title} }}; other = {</script>"
+    bodies = {f"https://townwork.net/{i}": body for i, body in enumerate((plain, literal, held, code))}
+    found = {r.url[-1]: (r.title, r.company) for r in pages.postings_from_app_state(parsed(spark, bodies)).collect()}
+    assert found == {k: ("Baker's", "Nova") for k in "012"}
+
+
+def test_job_types_in_scripts_go_by_the_surest_key(spark):
+    keys = ["employmentType", "employment_type", "jobType", "job_type", "workStyle", "contractType", "workType", "employType", "positionType",
+            "koyoKeitai", "kinmuKeitai"]
+    bodies = {key: script(f'run({{"{key}": "パート"}})', "text/javascript") for key in keys}
+    bodies |= {"雇用形態": script('x = "雇用形態：正社員"', ""), "勤務形態": script("// 勤務形態: 正社員 ", ""), "other": script('{"fooType": "contract"}', "")}
+    bodies |= {"order": script('{"workType": "contract", "jobType": "none of these", "employmentType": ["FULL_TIME"]}', ""),
+               "unknown": script('{"contentType": "text"}', "")}
+    found = {r.url: r.job_type for r in pages.job_type_from_scripts(parsed(spark, bodies)).collect()}
+    assert found == {k: "Part-time" for k in keys} | {"雇用形態": "Full-time", "勤務形態": "Full-time", "other": "Contract", "order": "Full-time"}

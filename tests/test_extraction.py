@@ -68,3 +68,25 @@ def test_json_results_round_trip(spark):
         (1, 1, "Cook", "Beta", "Minato", "s", "today", "https://b.example/2"),
     ]
     assert listings.listings_from_json(responses).filter(F.col("pos") == 2).collect()[0].url == "https://c.example/3"
+
+
+def test_an_odd_element_costs_only_itself(spark):
+    import json
+    # Invented answers of the JSON provider.
+    body = json.dumps({"jobs_results": ["bad", {"title": "A", "related_links": "none"}, 7, None, {"job_title": " B ", "apply_options": [{"link": "u"}]}]})
+    rows = spark.createDataFrame([(1, "json", 200, body)], "response_id long, provider string, http_status int, body string")
+    found = listings.listings_from_json(rows).orderBy("pos").collect()
+    assert [(r.pos, r.title, r.url) for r in found] == [(1, "A", None), (4, "B", "u")]
+
+
+def test_repair_needs_one_codec_for_the_whole_text(spark):
+    from pyspark.sql import functions as F
+    from storepulse.functions.encoding import repair_text
+    latin = "正社員ぁ".encode().decode("latin-1")
+    windows = "求人".encode().decode("cp1252", errors="ignore")
+    good = "店長".encode()
+    assert all(b not in (0x81, 0x8d, 0x8f, 0x90, 0x9d) for b in good)
+    mixed = "ぁ".encode().decode("latin-1") + good.decode("cp1252")
+    texts = [latin, good.decode("cp1252"), mixed, "Café", windows]
+    out = [r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(repair_text(F.col("t"))).collect()]
+    assert out[:4] == ["正社員ぁ", "店長", mixed, "Café"]

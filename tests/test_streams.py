@@ -104,3 +104,99 @@ def test_progress_is_kept_while_events_arrive(spark, small_dir):
     late = current_table(spark, f"{out}/progress").collect()
     assert early < late[0].done
     assert late == runs.live_progress(tables, shared_dir(spark, "progress_whole")).collect()
+
+
+FEED = "feed_id long, run_key string, row_index long, pass_no int, batch_num int, status string, query_string string, finished_at timestamp"
+
+
+def _arrive(spark, inbox, rows):
+    from datetime import datetime
+    made = [(*r[:7], datetime.fromisoformat(r[7])) for r in rows]
+    spark.createDataFrame(made, FEED).coalesce(1).write.mode("append").parquet(inbox)
+
+
+def test_snapshots_close_while_later_events_still_arrive(spark):
+    from storepulse.session import shared_dir
+    from storepulse.sources.exports import current_table
+
+    inbox, out = shared_dir(spark, "snapshot_inbox"), shared_dir(spark, "snapshot_test")
+    # Invented events; the session's times are UTC, nine hours behind the snapshots' zone.
+    _arrive(spark, inbox, [(1, "r", 1, 1, 1, "success", "q", "2026-03-01 23:10"), (2, "r", 2, 1, 1, "error", "q", "2026-03-02 00:05"),
+                           (2, "r", 2, 1, 1, "error", "q", "2026-03-02 00:05")])
+    query = runs.follow_snapshots(spark.readStream.schema(FEED).parquet(inbox), out, {"processingTime": "1 second"})
+    now = lambda: sorted((r.hour, r.success, r.no_result, r.error, r.closed) for r in current_table(spark, f"{out}/snapshots").collect())
+    try:
+        query.processAllAvailable()
+        assert now() == [(9, 1, 0, 1, False)]
+        _arrive(spark, inbox, [(3, "r", 3, 1, 1, "no_result", "q", "2026-03-02 02:30")])
+        query.processAllAvailable()
+        # One event comes too late for the hour that has closed, another replaces an error from now on.
+        _arrive(spark, inbox, [(4, "r", 4, 1, 1, "success", "q", "2026-03-02 00:50"), (5, "r", 2, 2, 1, "success", "q", "2026-03-02 05:59")])
+        query.processAllAvailable()
+        assert query.isActive and now() == [(9, 1, 0, 1, True), (14, 2, 1, 0, False)]
+    finally:
+        query.stop()
+
+
+def test_snapshots_equal_their_statement_in_sql(spark, odd_dir):
+    import duckdb
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW outcome_feed AS SELECT * FROM '{odd_dir}/outcome_feed.parquet'")
+    want = con.execute(feed.SCHEDULED_PROGRESS_SQL).fetchall()
+    assert want and sorted(tuple(r) for r in catalog.scheduled_progress(spark, odd_dir).collect()) == sorted(want)
+
+
+def test_alerts_appear_while_events_arrive(spark):
+    from storepulse.session import shared_dir
+
+    inbox, out = shared_dir(spark, "alert_inbox"), shared_dir(spark, "alert_test")
+    time = "2026-03-01 23:10"
+    _arrive(spark, inbox, [(1, "r", 1, 1, 1, "success", "a", time), (2, "r", 2, 1, 1, "error", "b" * 300, time)])
+    query = feed.keep_alerts(spark.readStream.schema(FEED).parquet(inbox), out, {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert [tuple(r) for r in feed.landed_alerts(spark, out).collect()] == [("r", 1, 1, ["b" * 200], 1, 0, 1)]
+        _arrive(spark, inbox, [(3, "r", 52, 1, 2, "error", "c", time), (4, "r", 0, 1, 1, "error", "d", time), (5, "r", 2, 2, 1, "success", "b", time)])
+        query.processAllAvailable()
+        assert query.isActive
+        found = sorted(tuple(r) for r in feed.landed_alerts(spark, out).collect())
+        assert found == [("r", 1, 2, ["d", "b" * 200], 1, 0, 2), ("r", 2, 1, ["c"], 1, 0, 3)]
+    finally:
+        query.stop()
+
+
+def test_micro_batches_read_neither_earlier_bodies_nor_other_pages(spark, small_dir):
+    from storepulse.plans.acquisition import Acquisition
+    from storepulse.session import shared_dir
+    from storepulse.streaming import page_store, store_results
+
+    tables, pages = Tables(prepare(spark), small_dir), shared_dir(spark, "page_store_test")
+    acq = Acquisition(tables)
+    page_store.write_pages(acq.enrichment, pages, buckets=16)
+    links = acq.html_listings.filter("url IS NOT NULL").limit(2)
+    rows = spark.createDataFrame(links.collect(), links.schema)
+    found = page_store.find_pages(rows, pages)
+    assert 1 <= found.select(F.regexp_extract(F.input_file_name(), "bucket=([0-9]+)", 1)).distinct().count() <= 2
+    keys = rows.select("run_key", "url").distinct()
+    assert found.join(keys, ["run_key", "url"]).count() == acq.enrichment.join(keys, ["run_key", "url"]).count()
+    # Deciding stores takes their landed attempts; response bodies and pages aren't among its files.
+    attempts = store_results.read_attempts(tables, tables.responses.limit(50), pages)
+    files = store_results.decide(tables, store_results.store_histories(attempts)).inputFiles()
+    assert files and not any("search_responses" in f or "detail_pages" in f for f in files)
+
+
+def test_results_are_the_same_after_a_restart_in_between(spark, small_dir):
+    from storepulse.session import shared_dir
+    from storepulse.streaming.landing import landed
+    from storepulse.streaming.store_results import current_results, publish_stream
+
+    tables, inbox, work = Tables(prepare(spark), small_dir), shared_dir(spark, "restart_inbox"), shared_dir(spark, "restart_test")
+    responses = tables.responses
+    middle = responses.selectExpr("percentile(response_id, 0.5)").first()[0]
+    for part in (f"response_id > {middle}", f"response_id <= {middle}"):
+        responses.where(part).write.mode("append").parquet(inbox)
+        out = publish_stream(tables, spark.readStream.schema(responses.schema).parquet(inbox), work)
+    published = landed(spark, out, spark.read.parquet(out).drop("batch_id").schema)
+    have = sorted(tuple(r) for r in current_results(published).select(*COLUMNS).collect())
+    batch = catalog.store_results(spark, small_dir).filter(F.col("status") != "pending")
+    assert have == sorted(tuple(r) for r in batch.select(*COLUMNS).collect())
