@@ -24,6 +24,8 @@ from storepulse.session import materialize
 
 GROUPS = 64
 LEAF = 32
+# N-grams that are compared in one task.
+GROUP_GRAMS = 8_000_000
 # Signatures: a link is missed with a chance of one in a billion at the threshold.
 ROWS_PER_BAND, MISS_CHANCE = 3, 1e-9
 
@@ -124,36 +126,48 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, doc_id:
     documents without words, null ones included, link with nothing. Rows with one id
     should be one document.
 
-    Only documents that share a signature key are compared. They are gathered once per
-    cluster of shared keys; clusters above ``group_rows`` documents are compared in blocks, so
-    a task's memory stays bounded and no pair is left out.
+    Only documents that share a signature key are compared. Those of one key are a bucket.
+    Buckets above ``group_rows`` documents, or of very long ones, are compared in blocks that all
+    hold the bucket's first document. Mostly that connects the whole bucket; what it leaves
+    apart then meets the other blocks. So a task's memory stays bounded and no pair is left out.
     """
     bands = _bands(percent)
     source = docs.select(F.col(quoted(doc_id)).alias("doc_id"), F.col(quoted(text)).alias("text"))
     signed = materialize(add_columns(source, "text", "n_shingles long, set_key binary, bands array<long>",
                                      lambda column: _signatures(column, size, bands), ["doc_id"]), "similar")
-    sets = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+    sets = signed.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n"))
     sets = materialize(sets, "similar")
-    # Clusters of sets that share keys, however indirectly.
-    keyed = sets.select("first", F.explode("bands").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("first").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    near = keyed.join(hubs, "key").select(F.col("first").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(near)
-    sizes = clusters.groupBy("component").count().select("component", F.ceil(F.col("count") / group_rows).cast("int").alias("blocks"))
-    dealt = (clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.col("node").alias("doc_id"), "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    members = dealt.join(source, "doc_id")
+    keyed = sets.select(F.col("first").alias("doc_id"), "n", F.explode("bands").alias("key"))
+    # Near copies share many keys: of buckets with the same members, one is enough.
+    members = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")
+    buckets = (keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("rows"), F.sum("n").alias("n_grams"), members)
+               .where("rows > 1").groupBy("hub", "rows", "n_grams", "members").agg(F.min("key").alias("key")))
+    blocks = F.ceil(F.greatest(F.col("rows") / group_rows, F.col("n_grams") / GROUP_GRAMS)).cast("int").alias("blocks")
+    dealt = keyed.select("key", "doc_id").join(buckets.select("key", "hub", blocks), "key")
+    dealt = materialize(dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")), "similar")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id", ignore_index=True)
+        rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
         hashes, owner = shingles(pa.array(rows["text"], pa.string()), size)
         ids = rows["doc_id"].to_numpy()
         pairs = link_group(np.split(hashes, np.flatnonzero(np.diff(owner)) + 1), percent)
         return pd.DataFrame({"a": [ids[i] for i, _ in pairs], "b": [ids[j] for _, j in pairs]}, dtype="int64")
 
-    links = members.groupBy("component", "low", "high").applyInPandas(link, "a long, b long")
-    joined = connected_components(links)
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = dealt.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("hub"), everywhere).otherwise(F.array("block"))))
+    links = materialize(first.select("key", "block", "doc_id").join(source, "doc_id").groupBy("key", "block").applyInPandas(link, "a long, b long"), "similar")
+    joined = materialize(connected_components(links), "similar")
+    large = dealt.where("blocks > 1")
+    if not large.isEmpty():
+        root = lambda name: joined.select(F.col("node").alias(name), F.col("component").alias(f"{name}_root"))
+        found = large.join(root("doc_id"), "doc_id", "left").join(root("hub"), "hub", "left")
+        apart = found.where(F.coalesce("doc_id_root", "doc_id") != F.coalesce("hub_root", "hub")).select("key", "doc_id", "blocks")
+        parts = apart.groupBy("key").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("parts"))
+        apart = apart.join(parts, "key").select("key", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"), F.explode(everywhere).alias("block"), "doc_id")
+        others = large.join(parts, "key").select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block", "doc_id")
+        more = apart.union(others).join(source, "doc_id").groupBy("key", "part", "block").applyInPandas(link, "a long, b long")
+        joined = connected_components(links.union(more))
     # Documents with equal sets share the fate of the first one.
     firsts = sets.select("set_key", "first").join(joined.withColumnRenamed("node", "first"), "first", "left")
     firsts = firsts.select("set_key", F.coalesce("component", "first").alias("component_id"))
