@@ -22,6 +22,7 @@ from html import unescape
 from html.parser import HTMLParser
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -370,8 +371,18 @@ def map_detail_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield _with_passthrough(parsed, batch, ("fetch_id", "html"))
 
 
+def map_chosen_pages(batches: Iterator[pa.RecordBatch], chosen: Any) -> Iterator[pa.RecordBatch]:
+    """``map_detail_pages`` of the rows whose last column names a bit that is set in the broadcast words ``chosen``."""
+    def wanted() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(batch.num_columns - 1).to_numpy()
+            keep = chosen.value[place >> 5] >> (place & 31).astype(np.uint32) & 1 == 1
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(keep))
+    return map_detail_pages(wanted())
+
+
 # Ship this module's code with each task instead of requiring the package to
 # be installed on every executor: the parser depends only on the standard
-# library and pyarrow.
+# library, numpy and pyarrow.
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 

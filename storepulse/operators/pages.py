@@ -11,12 +11,15 @@ below are column expressions over that row:
 * metadata: Open Graph or ``<title>`` title, description and body text.
 
 ``enrich_detail_pages`` merges them per field and keeps one row per
-(run, URL): the latest successful fetch, so a hot URL fetched thousands of
-times costs one aggregate with partial aggregation and no skewed join.
+(run, URL): the latest successful fetch, which is found before any page is
+parsed, so a hot URL fetched thousands of times is parsed about once.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,6 +32,7 @@ from storepulse.functions.media import MEDIA_RULES, media_from_url
 from storepulse.functions.text import clean, collapse_spaces, let, strip
 from storepulse.functions.titles import GENERIC_TITLES, is_generic_title
 from storepulse.operators import html_parse
+from storepulse.session import materialize
 
 PAGE_SPARK_SCHEMA = from_arrow_schema(html_parse.PAGE_SCHEMA)
 ENRICHMENT_FIELDS = ("title", "company", "location", "salary", "description", "posted_date",
@@ -37,6 +41,9 @@ POSTING_FIELDS = ("title", "company", "location", "salary", "employment_type", "
 # At most this many app-state objects are merged, stopping once this many fields are known.
 APP_STATE_TOP = 12
 APP_STATE_ENOUGH = 6
+# The filter of fetches to parse: bits for each, and its largest size. Beyond that, more superseded
+# fetches are parsed, and dropped afterwards.
+FILTER_BITS, LARGEST_FILTER = 16, 1 << 26
 # Longest body text that is published; rules search the whole text.
 SHOWN_TEXT = 12_000
 
@@ -67,8 +74,11 @@ def parsed_pages(detail_pages: DataFrame) -> DataFrame:
     through the Arrow pass, so no join or shuffle follows it.
     """
     pages = detail_pages.filter(F.col("html").isNotNull()).select("fetch_id", "html", "run_key", "url", "fetched_at")
-    out = StructType(PAGE_SPARK_SCHEMA.fields + [pages.schema[c] for c in ("run_key", "url", "fetched_at")])
-    return pages.mapInArrow(html_parse.map_detail_pages, out)
+    return pages.mapInArrow(html_parse.map_detail_pages, _parsed_schema(pages))
+
+
+def _parsed_schema(pages: DataFrame) -> StructType:
+    return StructType(PAGE_SPARK_SCHEMA.fields + [pages.schema[c] for c in ("run_key", "url", "fetched_at")])
 
 
 def _richness(node: Column, fields) -> Column:
@@ -274,21 +284,41 @@ def page_enrichment_row(pages: DataFrame) -> DataFrame:
     )
 
 
-def enrich_detail_pages(detail_pages: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def latest_fetches(detail_pages: DataFrame) -> DataFrame:
+    """Per (run_key, url): the number of fetches and of successful ones, and the latest of those (``fetch_id``)."""
+    found = F.col("html").isNotNull()
+    return detail_pages.groupBy("run_key", "url").agg(
+        F.count("*").alias("fetches"), F.count_if(found).alias("successful"),
+        F.max(F.when(found, F.struct("fetched_at", "fetch_id"))).alias("latest")).select(
+        "run_key", "url", "fetches", F.when(F.col("successful") > 0, F.col("successful")).alias("successful_fetches"), "latest.fetch_id")
+
+
+def chosen_pages(detail_pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Parsed pages of the ``fetches`` given by id, and of a few others.
+
+    The HTML stays where it was read: each task drops most other fetches by a Bloom filter
+    of bounded size before it parses anything.
+    """
+    wanted = fetches.where(F.col("fetch_id").isNotNull())
+    bits = 32 * (1 + min(LARGEST_FILTER, FILTER_BITS * wanted.count()) // 32)
+    place = F.pmod(F.xxhash64("fetch_id"), F.lit(bits)).alias("place")
+    masks = wanted.select(place).groupBy(F.floor(F.col("place") / 32).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(place % 32 AS INT)))").alias("mask")).toPandas()
+    known = np.zeros(bits // 32, np.uint32)
+    known[masks["word"]] = masks["mask"]
+    shared = detail_pages.sparkSession.sparkContext.broadcast(known)
+    rows = detail_pages.filter(F.col("html").isNotNull()).select("fetch_id", "html", "run_key", "url", "fetched_at", place)
+    return rows.mapInArrow(partial(html_parse.map_chosen_pages, chosen=shared), _parsed_schema(rows))
+
+
+def enrich_detail_pages(detail_pages: DataFrame) -> DataFrame:
     """One enrichment row per (run_key, url): the latest successful fetch's fields.
 
     A URL whose every fetch failed keeps a row with empty fields, since a
-    failed page counts as empty. The aggregate is partial, so a URL fetched
-    very often (a chain's careers page) is collapsed before the shuffle.
+    failed page counts as empty. Superseded fetches are hardly ever parsed, so a URL
+    fetched very often (a chain's careers page) costs one page.
     """
-    pages = pages if pages is not None else parsed_pages(detail_pages)
-    enriched = page_enrichment_row(pages)
-    order = F.struct(F.col("fetched_at"), F.col("fetch_id"))
-    best = enriched.groupBy("run_key", "url").agg(
-        F.max_by(F.struct(*ENRICHMENT_FIELDS, "fetch_id"), order).alias("e"),
-        F.count("*").alias("successful_fetches"))
-    fetched = detail_pages.select("run_key", "url").groupBy("run_key", "url").agg(F.count("*").alias("fetches"))
-    return fetched.join(best, ["run_key", "url"], "left").select(
-        "run_key", "url", "fetches", "successful_fetches", F.col("e.fetch_id").alias("fetch_id"),
-        *[F.col("e")[f].alias(f) for f in ENRICHMENT_FIELDS],
-    )
+    fetches = materialize(latest_fetches(detail_pages), "latest_fetches")
+    enriched = page_enrichment_row(chosen_pages(detail_pages, fetches)).select("run_key", "url", "fetch_id", *ENRICHMENT_FIELDS)
+    return fetches.join(enriched, ["run_key", "url", "fetch_id"], "left").select(
+        "run_key", "url", "fetches", "successful_fetches", "fetch_id", *ENRICHMENT_FIELDS)

@@ -119,15 +119,11 @@ class Acquisition:
         # Looking up pages reads the listings once more, so they are stored first.
         return materialize(found, "raw_listings") if self._find_pages else found
 
-    @cached_property
-    def parsed_pages(self) -> DataFrame:
-        return pages.parsed_pages(self.detail_pages)
-
     @cached_property
     def enrichment(self) -> DataFrame:
         if self._find_pages:
             return self._find_pages(self.html_listings)
-        return pages.enrich_detail_pages(self.detail_pages, self.parsed_pages)
+        return pages.enrich_detail_pages(self.detail_pages)
 
     @cached_property
     def html_listings(self) -> DataFrame:

@@ -72,3 +72,16 @@ def test_job_types_in_scripts_go_by_the_surest_key(spark):
                "unknown": script('{"contentType": "text"}', "")}
     found = {r.url: r.job_type for r in pages.job_type_from_scripts(parsed(spark, bodies)).collect()}
     assert found == {k: "Part-time" for k in keys} | {"雇用形態": "Full-time", "勤務形態": "Full-time", "other": "Contract", "order": "Full-time"}
+
+
+def test_superseded_fetches_are_hardly_ever_parsed(spark):
+    from pyspark.sql import functions as F
+    shape = "fetch_id long, run_key string, url string, html string, fetched_at timestamp"
+    hot = spark.range(2000).select(F.col("id").alias("fetch_id"), F.lit("r").alias("run_key"), F.lit("hot").alias("url"),
+                                   F.concat(F.lit("<title>Cook "), F.col("id"), F.lit("</title>")).alias("html"),
+                                   F.timestamp_seconds(F.col("id") % 1999).alias("fetched_at"))
+    rest = spark.createDataFrame([(5000, "r", "failed", None, None), (5001, "r", "once", "<title>Baker</title>", None), (5002, "r", "once", None, None)], shape)
+    fetched = hot.union(rest)
+    found = {r.url: (r.title, r.fetches, r.successful_fetches, r.fetch_id) for r in pages.enrich_detail_pages(fetched).collect()}
+    assert found == {"hot": ("Cook 1998", 2000, 2000, 1998), "failed": (None, 1, None, None), "once": ("Baker", 2, 1, 5001)}
+    assert pages.chosen_pages(fetched, pages.latest_fetches(fetched)).count() < 300

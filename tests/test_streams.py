@@ -167,7 +167,7 @@ def test_alerts_appear_while_events_arrive(spark):
 
 def test_micro_batches_read_neither_earlier_bodies_nor_other_pages(spark, small_dir):
     from storepulse.plans.acquisition import Acquisition
-    from storepulse.session import shared_dir
+    from storepulse.session import materialize, shared_dir
     from storepulse.streaming import page_store, store_results
 
     tables, pages = Tables(prepare(spark), small_dir), shared_dir(spark, "page_store_test")
@@ -180,7 +180,7 @@ def test_micro_batches_read_neither_earlier_bodies_nor_other_pages(spark, small_
     keys = rows.select("run_key", "url").distinct()
     assert found.join(keys, ["run_key", "url"]).count() == acq.enrichment.join(keys, ["run_key", "url"]).count()
     # Deciding stores takes their landed attempts; response bodies and pages aren't among its files.
-    attempts = store_results.read_attempts(tables, tables.responses.limit(50), pages)
+    attempts = materialize(store_results.read_attempts(tables, tables.responses.limit(50), pages))
     files = store_results.decide(tables, store_results.store_histories(attempts)).inputFiles()
     assert files and not any("search_responses" in f or "detail_pages" in f for f in files)
 
