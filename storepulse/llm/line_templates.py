@@ -1,10 +1,11 @@
 """Drops lines whose template recurs across documents, found with a log-template tree.
 
-A line's path through the tree is its number of words and its leading words,
-with words that hold a digit left open. Lines that end in one leaf and agree
-in most other places share a template, so variable fields don't hide
-boilerplate. The first line of each template stays. Short lines are often alike by
-chance, so they have to recur more often than long ones.
+A line's path through the tree is its number of words and its leading words, with variable
+fields left open, and its leaf is the template. Words that hold a digit always are such fields.
+Names are only if many different lines have the same words around them, since two sentences that
+differ in a name say different things. Any other word has to be the same. The first line of
+each template stays. Short lines are often alike by chance, so they have to recur more often
+than long ones.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 from storepulse.llm.text import column_bytes, hashed_words, mix, quoted, row_slices
 from storepulse.session import materialize
 
-OPEN_FIELD = np.uint64(1)
+OPEN_FIELD, OPEN_NAME = np.uint64(1), np.uint64(2)
+# Names are open if this many different lines share the other words, which make up three quarters.
+VARIED_LINES = 20
 # Lines with fewer words are short, and lines with as many or more are long.
 SHORT_LINE, LONG_LINE = 4, 10
-LINE_SHAPE = "doc_id long, line_no int, leaf long, line long, places binary"
+LINE_SHAPE = "doc_id long, line_no int, line long, frame long, words int"
 
 
 def parse_lines(ids: pa.Array, column: pa.Array) -> pa.RecordBatch:
-    """Leaf, hash and one byte for each word of every line that has words."""
+    """Every line that has words, as hashes of its path with open numbers (line) and with open names as well (frame)."""
     data, bounds = column_bytes(column)
     base = bounds[0]
     inside = data[base:bounds[-1]]
@@ -42,61 +45,24 @@ def parse_lines(ids: pa.Array, column: pa.Array) -> pa.RecordBatch:
     bare = (counts < SHORT_LINE) & (np.bincount(line[numbered], minlength=len(starts)) == counts)
     words = np.where(numbered & ~bare[line], OPEN_FIELD, words)
     keep = np.flatnonzero(counts)
-    place = np.arange(len(line)) - (np.cumsum(counts) - counts)[line]
-    # A third of the words, three at least, lead to the leaf.
-    leading = place < np.maximum(3, counts[line] // 3)
-    coded = mix(words + place.astype(np.uint64))
-    first = (np.cumsum(counts) - counts)[keep]
-    total = lambda values: np.add.reduceat(np.append(values, np.uint64(0)), np.append(first, len(values)))[:-1] if len(first) else first.astype(np.uint64)
-    whole = mix(total(coded) + counts[keep].astype(np.uint64))
-    leaf = mix(total(np.where(leading, coded, np.uint64(0))) + counts[keep].astype(np.uint64))
-    places = (coded >> np.uint64(56)).astype(np.uint8).tobytes()
-    cuts = np.append(0, np.cumsum(counts[keep])).astype(np.int32)
+    before = np.cumsum(counts) - counts
+    place = np.arange(len(line)) - before[line]
+    # A line's first word is in capitals anyway.
+    named = (data[begin] > 64) & (data[begin] < 91) & ~numbered & (place > 0)
+    named &= (np.bincount(line[named], minlength=len(starts)) * 4 <= counts)[line]
+
+    def path(fields: np.ndarray) -> np.ndarray:
+        coded = mix(fields + mix(place.astype(np.uint64)))
+        return mix((np.add.reduceat(coded, before[keep]) if len(keep) else coded) + counts[keep].astype(np.uint64)).view(np.int64)
+
     return pa.RecordBatch.from_arrays([
-        ids.take(pa.array(owner[keep])).cast(pa.int64()), pa.array(number[keep].astype(np.int32)), pa.array(leaf.view(np.int64)),
-        pa.array(whole.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(keep), [None, pa.py_buffer(cuts), pa.py_buffer(places)])],
-        names=["doc_id", "line_no", "leaf", "line", "places"])
-
-
-def merge_leaf(lines: list[int], places: list[bytes], alike: float) -> list[int]:
-    """The template of each line: the first earlier one that agrees in a large enough share of places."""
-    width = len(places[0])
-    shown = np.frombuffer(b"".join(places), np.uint8).reshape(-1, width)
-    templates, names, found = np.empty_like(shown), [], []
-    for line, row in zip(lines, shown):
-        near = np.flatnonzero((templates[:len(names)] == row).sum(axis=1) >= alike * width)
-        if not len(near):
-            templates[len(names)] = row
-            names.append(line)
-        found.append(names[near[0]] if len(near) else line)
-    return found
-
-
-def _merge(batches: Iterator[pa.RecordBatch], alike: float) -> Iterator[pa.RecordBatch]:
-    """Templates of lines that arrive leaf by leaf."""
-    rest = None
-    for batch in _with_end(batches):
-        parts = [b for b in (rest, batch) if b is not None and b.num_rows]
-        if not parts:
-            continue
-        table = pa.Table.from_batches(parts).combine_chunks()
-        leaf = table["leaf"].to_numpy()
-        cuts = np.flatnonzero(np.diff(leaf)) + 1
-        done = table.num_rows if batch is None else (int(cuts[-1]) if len(cuts) else 0)
-        rest = table.slice(done).combine_chunks().to_batches()[0] if done < table.num_rows else None
-        lines, places = table["line"].to_pylist(), table["places"].to_pylist()
-        edges = [0, *(int(c) for c in cuts if c < done), done] if done else [0]
-        out = [t for a, b in zip(edges, edges[1:]) for t in merge_leaf(lines[a:b], places[a:b], alike)]
-        yield pa.RecordBatch.from_arrays([pa.array(lines[:done], pa.int64()), pa.array(out, pa.int64())], names=["line", "template"])
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+        ids.take(pa.array(owner[keep])).cast(pa.int64()), pa.array(number[keep].astype(np.int32)), pa.array(path(words)),
+        pa.array(path(np.where(named, OPEN_NAME, words))), pa.array(counts[keep].astype(np.int32))],
+        names=["doc_id", "line_no", "line", "frame", "words"])
 
 
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_lines: int = 5, short_lines: int = 20,
-                    long_lines: int = 2, alike: float = 0.75) -> DataFrame:
+                    long_lines: int = 2) -> DataFrame:
     """Places of lines to drop: doc_id and line_no (from 0).
 
     A template recurs if ``least_lines`` lines of more than one document have it. Under four
@@ -111,20 +77,17 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 yield parse_lines(batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a))
 
     lines = materialize(source.mapInArrow(parse, LINE_SHAPE), "lines")
-    known = materialize(lines.groupBy("leaf", "line", "places").agg(
+    known = materialize(lines.groupBy("line", "frame", "words").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")), "lines")
-    # Only leaves with several different lines have something to merge.
-    shared = known.groupBy("leaf").agg(F.count("*").alias("kinds")).where("kinds > 1").select("leaf")
-    merged = (known.join(shared, "leaf").select("leaf", "line", "places").repartition("leaf").sortWithinPartitions("leaf", "line")
-              .mapInArrow(lambda batches: _merge(batches, alike), "line long, template long"))
-    named = known.join(merged, "line", "left").withColumn("template", F.coalesce("template", "line"))
-    words = F.octet_length("places")
-    needed = F.when(words < SHORT_LINE, short_lines).when(words >= LONG_LINE, long_lines).otherwise(least_lines)
-    recurring = named.groupBy("template").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.max(needed).alias("needed")).where(
+    varied = known.where("line != frame").groupBy("frame").agg(F.count("*").alias("kinds")).where(F.col("kinds") >= VARIED_LINES)
+    leaves = known.join(varied, "frame", "left").withColumn("template", F.when(F.col("kinds").isNull(), F.col("line")).otherwise(F.col("frame")))
+    needed = F.when(F.col("words") < SHORT_LINE, short_lines).when(F.col("words") >= LONG_LINE, long_lines).otherwise(least_lines)
+    recurring = leaves.groupBy("template").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.max(needed).alias("needed")).where(
         (F.col("n") >= F.col("needed")) & (F.col("low") < F.col("high"))).select("template")
-    dropped = materialize(lines.select("doc_id", "line_no", "line").join(named.select("line", "template").join(recurring, "template"), "line")
-                          .select("doc_id", "line_no", "template"), "lines")
-    first = dropped.groupBy("template").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    # Both sides of the joins with lines are stored, so that Spark can split very frequent ones.
+    wanted = materialize(leaves.join(recurring, "template").select("line", "template"), "lines")
+    dropped = materialize(lines.select("doc_id", "line_no", "line").join(wanted, "line").select("doc_id", "line_no", "template"), "lines")
+    first = materialize(dropped.groupBy("template").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "lines")
     return dropped.join(first, "template").where(F.struct("doc_id", "line_no") != F.col("first")).select("doc_id", "line_no")
 
 
