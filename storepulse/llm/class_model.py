@@ -3,8 +3,9 @@
 Exchange clustering assigns words to classes so that a word's class says as
 much as possible about the next one. A text's probability is the product, over
 its words, of the class's probability after the class before it and the word's
-probability in its class. Frequent words are clustered one by one, the others by
-their last letters, so every word has a class, seen or not.
+probability in its class. The most frequent words are exchanged between classes one by
+one, together with groups of words that end alike. Every other common word then joins the
+class that fits its own neighbours best. Rare and unseen words keep the class of their ending.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.text import HashIndex, column_bytes, hashed_words, mix, quoted, row_slices
+from storepulse.llm.text import HashIndex, column_bytes, hashed_words, lower, mix, quoted, row_slices
 from storepulse.session import materialize
 
 ENDINGS = 256
@@ -31,7 +32,7 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, ending and row of every word and text end, in reading order."""
     data, bounds = column_bytes(column)
     words, rows, starts, ends = hashed_words(data, bounds)
-    letters = [np.where(ends - k >= starts, data[np.maximum(ends - k, 0)], 0).astype(np.uint64) for k in (1, 2, 3)] if len(words) else [words] * 3
+    letters = [np.where(ends - k >= starts, lower(data[np.maximum(ends - k, 0)]), 0).astype(np.uint64) for k in (1, 2, 3)] if len(words) else [words] * 3
     endings = (mix(letters[0] | letters[1] << np.uint64(8) | letters[2] << np.uint64(16)) % np.uint64(ENDINGS)).astype(np.int32)
     stops = np.searchsorted(rows, np.arange(len(column)), side="right")
     return np.insert(words, stops, END), np.insert(endings, stops, ENDINGS), np.insert(rows, stops, np.arange(len(column)))
@@ -153,13 +154,53 @@ def _pair_counts(texts: DataFrame, model: ClassModel, classes: np.ndarray) -> np
     return out.reshape(size, size)
 
 
+def _join_classes(texts: DataFrame, model: ClassModel, log_next: np.ndarray, least: int) -> np.ndarray:
+    """Class that fits the neighbours of each common word best; -1 for words with fewer than ``least`` neighbours.
+
+    Neighbours are counted by class, so a word has a bounded number of counts, and Spark
+    gathers them by word.
+    """
+    size = len(log_next)
+    shared = texts.sparkSession.sparkContext.broadcast((model, log_next))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, _ = shared.value
+        for part in _slices(batches):
+            words, endings, _ = tokens(part.column(0))
+            at, units = known.look_up(words, endings)
+            of = known.classes[units]
+            before = np.append(known.classes[ENDINGS], of[:-1])
+            # A text's end has nothing behind it.
+            after = np.flatnonzero((at[:-1] < len(known.words)) & (words[:-1] != END))
+            common = np.flatnonzero(at < len(known.words))
+            keys = np.concatenate([at[common].astype(np.int64) * 2 * size + before[common], (at[after].astype(np.int64) * 2 + 1) * size + of[after + 1]])
+            keys, n = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys // (2 * size)), pa.array((keys % (2 * size)).astype(np.int32)), pa.array(n)], names=["word", "near", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Gain of each class from a neighbour before the word, and from one behind it.
+        gains = np.concatenate([shared.value[1], shared.value[1].T])
+        for batch in batches:
+            near, ends = batch.column(1).flatten(), batch.column(1).offsets.to_numpy()
+            weighed = gains[near.field("near").to_numpy()] * near.field("n").to_numpy()[:, None]
+            best = np.add.reduceat(weighed, ends[:-1] - ends[0]).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best)], names=["word", "class"])
+
+    counted = texts.mapInArrow(count, "word long, near int, n long").groupBy("word", "near").agg(F.sum("n").alias("n"))
+    gathered = counted.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"), F.sum("n").alias("n")).where(F.col("n") >= least)
+    found = gathered.select("word", "near").mapInArrow(choose, "word long, class long").toPandas()
+    classes = np.full(len(model.words), -1)
+    classes[found["word"]] = found["class"]
+    return classes
+
+
 def fit_classes(texts: DataFrame, text: str = "text", classes: int = 48, own_units: int = 768, common_words: int = 1 << 18,
-                max_documents: int = 20_000) -> tuple[ClassModel, DataFrame]:
+                least_neighbours: int = 20) -> tuple[ClassModel, DataFrame]:
     """The model of a table's texts, and the counts of all their words (word, n).
 
-    Word counts and class transitions cover every text. Only the classes themselves are
-    found on about ``max_documents`` texts, picked by hash. The model holds at most
-    ``common_words`` words; the counts of the others stay in the returned table.
+    All counts cover every text. The ``own_units`` most frequent words are exchanged between
+    classes; up to ``common_words`` others join a class if they have ``least_neighbours``. The model
+    holds no further words; their counts stay in the returned table.
     """
     texts = texts.select(F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"))
     counts = materialize(texts.mapInArrow(_count_words, "word long, ending int, n long")
@@ -175,26 +216,34 @@ def fit_classes(texts: DataFrame, text: str = "text", classes: int = 48, own_uni
     n = np.append(top["n"].to_numpy(np.int64), total[2] or 0)
     units = np.where(np.arange(len(words)) < own_units, np.arange(len(words)) + ENDINGS + 1, -1)
     units[-1] = ENDINGS
+    endings = np.append(top["ending"].to_numpy(np.int64), ENDINGS)
     order = np.argsort(words)
+    words, n, units, endings = words[order], n[order], units[order], endings[order]
     size = ENDINGS + 1 + own_units
-    model = ClassModel(words[order], n[order], units[order], np.arange(size), int(total[0] or 0), int(total[1]))
-    share = max_documents / max(total[2] or 1, max_documents)
-    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    groups = exchange(_pair_counts(some, model, np.arange(size)), classes)
-    # The end of a text is a class of its own.
+    model = ClassModel(words, n, units, np.arange(size), int(total[0] or 0), int(total[1]))
+    groups = exchange(_pair_counts(texts, model, np.arange(size)), classes)
+    # The end of a text is a class of its own, and each class is a unit that words can join.
     groups[ENDINGS] = classes
-    model.classes = groups
+    groups = np.append(groups, np.arange(classes))
+    model = ClassModel(words, n, units, groups, model.tokens, model.distinct)
+    transitions = lambda pairs: np.log10((pairs + 10 * (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))) / (pairs.sum(axis=1, keepdims=True) + 10))
     pairs = _pair_counts(texts, model, groups)
-    totals = pairs.sum(axis=0)
-    alone = (totals + 1) / (totals.sum() + len(totals))
-    model.transitions = np.log10((pairs + 10 * alone) / (pairs.sum(axis=1, keepdims=True) + 10))
-    # Distinct words of each class: those with a unit of their own, and the rest by ending.
-    distinct = np.zeros(size)
+    # What a class says about its neighbours, apart from how frequent it is itself.
+    fit = transitions(pairs) - np.log10((pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs)))
+    joined = _join_classes(texts, model, fit, least_neighbours)
+    joining = (units < 0) & (joined >= 0) & (joined < classes)
+    units = np.where(joining, size + joined, units)
+    model = ClassModel(words, n, units, groups, model.tokens, model.distinct)
+    pairs = _pair_counts(texts, model, groups)
+    model.transitions = transitions(pairs)
+    # Distinct words of each unit: those known one by one, and the rest by ending.
+    distinct = np.zeros(len(groups))
     for row in counts.groupBy("ending").count().collect():
         distinct[row["ending"]] = row["count"]
-    own = top.head(own_units)
-    distinct[ENDINGS + 1:ENDINGS + 1 + len(own)] = 1
-    np.subtract.at(distinct, own["ending"].to_numpy(np.int64), 1)
+    alone = (units >= 0) & (units != ENDINGS)
+    np.add.at(distinct, units[alone], 1)
+    np.subtract.at(distinct, endings[alone], 1)
+    totals = pairs.sum(axis=0)
     model.spread = np.log10(totals + np.bincount(groups, distinct, len(totals)) + 1)
     return model, counts.select("word", "n")
 

@@ -29,7 +29,7 @@ WORD_BYTES = ~BREAKS
 WORD_BYTES[[9, 32]] = False
 
 # Text bytes for each partition's summary, and text bytes that a task counts before it sends counts on.
-PARTITION_BYTES, BUFFER_BYTES = 32 << 20, 8 << 20
+PARTITION_BYTES, BUFFER_BYTES = 32 << 20, 4 << 20
 
 # The filter that tells the second pass what to count: bits for each survivor, up to a largest
 # size. A fuller filter lets more rare sequences through, which the exact count then drops.
@@ -217,7 +217,7 @@ def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text: str
     # A word takes two bytes or more, so this is twice what a partition's expected share of sequences needs.
     capacity = PARTITION_BYTES * longest // least + 1
     counted = texts.mapInArrow(lambda b: _summarise(b, longest, parts), "part long, keys binary, counts binary")
-    dealt = counted.repartition(parts, "part").sortWithinPartitions("part")
+    dealt = counted.repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("part")
     survivors = materialize(dealt.mapInArrow(lambda b: _merge(b, least, capacity), "part long, keys binary"), "phrases")
     known = texts.sparkSession.sparkContext.broadcast(_filter(survivors, parts))
     exact = texts.mapInArrow(lambda b: _count(b, longest, known.value), "lang string, size int, phrase string, n long")

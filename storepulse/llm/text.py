@@ -130,7 +130,7 @@ def quoted(name: str) -> str:
 
 
 def add_columns(df: DataFrame, column: str, added: str, make: Callable[[pa.Array], list[pa.Array]],
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``df`` with columns that ``make`` derives from one column, a bounded slice of rows at a time.
 
     ``added`` lists the new columns as DDL; they replace columns of the same name.
@@ -146,7 +146,7 @@ def add_columns(df: DataFrame, column: str, added: str, make: Callable[[pa.Array
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, bounds = column_bytes(batch.column(batch.num_columns - 1))
-            for first, last in row_slices(bounds):
+            for first, last in row_slices(bounds, slice_bytes):
                 part = batch.slice(first, last - first)
                 made = [x.cast(k) for x, k in zip(make(part.column(part.num_columns - 1)), kinds)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=names)

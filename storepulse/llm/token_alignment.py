@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +20,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.llm.bpe import BytePairModel
-from storepulse.llm.text import add_columns, quoted
+from storepulse.llm.text import add_columns, quoted, row_slices
 
-ALIGNED = "n_a long, n_b long, groups string, links array<struct<a: int, b: int>>"
+# Text bytes and links that a task handles at once; tokens take far more memory than their text.
+SLICE_BYTES, SLICE_LINKS = 256 << 10, 1 << 20
 
+ALIGNED = "n_a long, n_b long, groups string, links array<long>"
 
-def common_ends(a_lengths: list[int], b_lengths: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of each list lie before every place where tokens of both end."""
-    a_at, b_at = ({end: i for i, end in enumerate(accumulate(lengths), 1)} for lengths in (a_lengths, b_lengths))
-    return [(a_at[end], b_at[end]) for end in sorted(a_at.keys() & b_at.keys())]
+
+def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each list lie before every place where tokens of both end.
+
+    Each list's ends are keys to the number of its tokens so far. Ends are small numbers, so
+    arrays serve as the dictionaries; their common keys come in order.
+    """
+    a_at, b_at = (np.zeros(int(max(a_ends[-1], b_ends[-1])) + 1, np.int32) for _ in range(2))
+    a_at[a_ends] = np.arange(1, len(a_ends) + 1)
+    b_at[b_ends] = np.arange(1, len(b_ends) + 1)
+    common = np.flatnonzero((a_at > 0) & (b_at > 0))
+    return a_at[common], b_at[common]
 
 
 class Aligner:
@@ -42,32 +51,33 @@ class Aligner:
         self.b_pieces = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                          for i, name in enumerate(names)]
         self.b_lengths = np.array([len(p) for p in self.b_pieces])
-        self.digits = [str(i) for i in range(max(len(self.a.pieces), len(names)))]
-
-    def align(self, text: str, a_ids: np.ndarray, b_ids: list[int]) -> tuple[int, int, str, list[tuple[int, int]]]:
-        """Token counts, groups and links of one text; all empty if B doesn't give the text back."""
-        if not text or b"".join(map(self.b_pieces.__getitem__, b_ids)) != b" " + text.encode():
-            return 0, 0, "", []
-        ends = common_ends(self.a.lengths[a_ids].tolist(), self.b_lengths[b_ids].tolist())
-        a_ids = a_ids.tolist()
-        a_names, b_names = ([self.digits[i] for i in ids] for ids in (a_ids, b_ids))
-        groups, links, a, b = [], [], 0, 0
-        for a_end, b_end in ends:
-            groups.append(f"{','.join(a_names[a:a_end])}|{','.join(b_names[b:b_end])}")
-            links.append((a_ids[a_end - 1], b_ids[b_end - 1]))
-            a, b = a_end, b_end
-        return len(a_ids), len(b_ids), ";".join(groups), links
+        # Every id as text, before another id of its group, before the other side and before the next group.
+        self.ids = max(len(self.a.pieces), len(names))
+        self.names = [f"{i}{sign}" for sign in ",|;" for i in range(self.ids)]
+
+    def align(self, text: str, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
+        """Groups of one text's ids, and its links; both empty if B doesn't give the text back."""
+        if not text or b"".join(map(self.b_pieces.__getitem__, b.tolist())) != b" " + text.encode():
+            return "", np.zeros(0, np.int64)
+        a_cuts, b_cuts = common_ends(np.cumsum(self.a.lengths[a]), np.cumsum(self.b_lengths[b]))
+        # A group's tokens of B follow those of A, and those of the next group follow them.
+        listed = np.zeros(len(a) + len(b), np.int64)
+        a_place = np.arange(len(a)) + np.repeat(np.append(0, b_cuts[:-1]), np.diff(a_cuts, prepend=0))
+        b_place = np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))
+        listed[a_place], listed[b_place] = a, b
+        listed[a_place[a_cuts - 1]] += self.ids
+        listed[b_place[b_cuts - 1]] += 2 * self.ids
+        return "".join(map(self.names.__getitem__, listed.tolist()))[:-1], a[a_cuts - 1].astype(np.int64) << 32 | b[b_cuts - 1]
 
     def columns(self, texts: pa.Array) -> list[pa.Array]:
         """The columns of ``ALIGNED`` for a slice of texts."""
         texts = [t or "" for t in texts.to_pylist()]
-        coded = self.a.encode([f" {t}" for t in texts], specials=False)
-        rows = [self.align(t, np.frombuffer(a, "<u4"), b) for t, a, b in zip(texts, coded, self.b.encode(texts, num_threads=1))]
-        pairs = np.array([link for row in rows for link in row[3]], np.int32).reshape(-1, 2)
-        ends = np.cumsum([0, *(len(row[3]) for row in rows)]).astype(np.int32)
-        links = pa.StructArray.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-        return [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                pa.array([r[2] for r in rows], pa.string()), pa.ListArray.from_arrays(pa.array(ends), links)]
+        a_side = [np.frombuffer(ids, "<i4") for ids in self.a.encode([f" {t}" for t in texts], specials=False)]
+        b_side = [np.array(ids, np.int32) for ids in self.b.encode(texts, num_threads=1)]
+        groups, links = zip(*map(self.align, texts, a_side, b_side))
+        a_count, b_count = (pa.array([len(ids) if g else 0 for ids, g in zip(side, groups)], pa.int64()) for side in (a_side, b_side))
+        ends = np.cumsum([0, *map(len, links)]).astype(np.int32)
+        return [a_count, b_count, pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(links)))]
 
 
 @lru_cache(maxsize=1)
@@ -84,23 +94,23 @@ def align_tokens(df: DataFrame, definition: str, model: bytes, text: str = "text
 
     - ``n_a``, ``n_b``: number of tokens
     - ``groups``: ids that stand for the same bytes, as ``a1,a2|b1;a3|b2,b3``
-    - ``links``: the ids of each two tokens that end together, one pair a group
+    - ``links``: each two tokens that end together, one pair a group, as A's id times 2**32 plus B's
 
     Null and empty texts have no tokens, nor do texts that B alters. Every row is kept,
     repeated ones too; columns of the same names are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast((definition, model))
-    return add_columns(df, text, ALIGNED, lambda column: _aligner(*shared.value).columns(column), keep)
+    return add_columns(df, text, ALIGNED, lambda column: _aligner(*shared.value).columns(column), keep, SLICE_BYTES)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """How often each id pair is linked in all rows: a, b, n.
+    """How often each id pair is linked in all rows: link, n.
 
     Of two tokens that end together, one is the end of the other. So the number of
     different pairs is at most that of all bytes in both vocabularies, whatever the
     number of rows.
     """
-    return aligned.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").agg(F.count("*").alias("n"))
+    return aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
 
 
 def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -110,23 +120,24 @@ def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     included; ``count_sum`` adds up the counts of all links' pairs. ``counts`` comes from
     ``count_links``; its size is bounded by the vocabularies, so every task gets it whole.
     """
-    table = counts.toArrow().to_pydict()
-    a, b, n = (np.array(table[c], np.int64) for c in ("a", "b", "n"))
-    order = np.argsort(a << 32 | b)
+    table = counts.toArrow().sort_by("link")
+    keys, n = (table[c].to_numpy() for c in ("link", "n"))
+    b = keys & 0xFFFFFFFF
     top = np.zeros(b.max(initial=0) + 1, np.int64)
     np.maximum.at(top, b, n)
-    shared = aligned.sparkSession.sparkContext.broadcast(((a << 32 | b)[order], n[order], (n == top[b])[order]))
+    shared = aligned.sparkSession.sparkContext.broadcast((keys, n, n == top[b]))
     rest = [c for c in aligned.columns if c != "links"]
     source = aligned.select(*map(quoted, rest), "links")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, number, best = shared.value
         for batch in batches:
-            links = batch.column(batch.num_columns - 1)
-            pairs = links.flatten()
-            at = np.searchsorted(keys, pairs.field("a").to_numpy().astype(np.int64) << 32 | pairs.field("b").to_numpy())
-            ends = links.offsets.to_numpy() - links.offsets[0].as_py()
-            sums = [np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[ends]) for x in (best, number)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, sums)], names=[*rest, "n_best", "count_sum"])
+            offsets = batch.column(batch.num_columns - 1).offsets.to_numpy()
+            for first, last in row_slices(offsets, SLICE_LINKS):
+                part = batch.slice(first, last - first)
+                at = np.searchsorted(keys, part.column(part.num_columns - 1).flatten().to_numpy())
+                ends = offsets[first:last + 1] - offsets[first]
+                sums = [np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[ends]) for x in (best, number)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, sums)], names=[*rest, "n_best", "count_sum"])
 
     return source.mapInArrow(weigh, StructType([*source.schema.fields[:-1], *StructType.fromDDL("n_best long, count_sum long")]))

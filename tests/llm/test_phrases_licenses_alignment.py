@@ -113,7 +113,7 @@ def test_aligned_groups_stand_for_the_same_bytes(spark, nothing):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SHAPE).withColumn("N_A", F.lit("a clashing name"))
     aligned = token_alignment.align_tokens(docs, definition, model)
     found = {r.doc_id: r for r in token_alignment.weigh_links(aligned, token_alignment.count_links(aligned)).collect()}
-    links = {r.doc_id: [tuple(x) for x in r.links] for r in aligned.collect()}
+    links = {r.doc_id: [divmod(x, 1 << 32) for x in r.links] for r in aligned.collect()}
     count = Counter(x for row in links.values() for x in row)
     best = {b: max(n for (_, other), n in count.items() if other == b) for _, b in count}
     a_side, b_side = Tokenizer.from_str(definition), sentencepiece.SentencePieceProcessor(model_proto=model)
