@@ -17,7 +17,7 @@ from storepulse.llm.text import quoted
 # of nine words or more has a hit, and one of 13 or more has three.
 MASKS = ((0, 1, 2, 3), (0, 1, 2, 4))
 LONG_PASSAGE, LONG_HITS = 13, 3
-# Items with fewer words are looked up whole.
+# Items with fewer words are looked up whole, or but for one word if that leaves enough of them equal.
 SHORT_ITEM = 9
 # Most benchmark hashes that are sent to every executor, about 50 MB; more are joined by shuffle.
 BROADCAST_HASHES = 1_000_000
@@ -40,6 +40,13 @@ def _hashes(rows: DataFrame, key: str, masks: list[tuple[int, ...]]) -> DataFram
     return windows.select(key, "place", F.explode(masked).alias("hash")).where("hash is not null")
 
 
+def short_masks(size: int, share: float) -> list[tuple[int, ...]]:
+    """Masks that find a whole item of a few words of which a ``share`` is equal."""
+    whole = tuple(range(size))
+    one_off = size > 2 and size - 1 >= round(size * share, 9)
+    return [whole[:i] + whole[i + 1:] for i in whole] if one_off else [whole]
+
+
 def agreeing_stretches(same: Column, least: Column, share: float) -> Column:
     """(first, end) of the stretches of ``least`` or more places of which a ``share`` is true, from the left on.
 
@@ -78,7 +85,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
     Returns doc_id, item_id, first_word (from 0, in the document), n_words and n_equal. A
     passage has ``least_words`` words or the whole item, and at least ``least_equal`` of them
-    are equal at their places; items under nine words must be there word for word. Where a
+    are equal at their places; of items under nine words, at most one is replaced. Where a
     document and an item stop agreeing, a passage ends and another one can follow. Empty and
     null texts have no passages. A passage that a document repeats is listed each time.
     """
@@ -89,12 +96,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     sizes = sorted(r[0] for r in items.where((size > 0) & (size < SHORT_ITEM)).select(size).distinct().collect())
     seeds = _hashes(items.where(size >= SHORT_ITEM), "item", [*MASKS])
     for n in sizes:
-        seeds = seeds.union(_hashes(items.where(size == n), "item", [tuple(range(n))]))
+        seeds = seeds.union(_hashes(items.where(size == n), "item", short_masks(n, least_equal)))
     seeds = seeds.join(items.select("item", F.least(F.lit(least_words), size).alias("least")), "item").select(
         "item", "least", F.col("place").alias("item_place"), "hash")
     if seeds.count() <= BROADCAST_HASHES:
         seeds = F.broadcast(seeds)
-    masks = sorted({*MASKS, *(tuple(range(n)) for n in sizes)})
+    masks = sorted({*MASKS, *(mask for n in sizes for mask in short_masks(n, least_equal))})
     hits = (_hashes(documents, "doc_id", masks).join(seeds, "hash").groupBy("doc_id", "item", "least", (F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.count("*").alias("hits")).where((F.col("hits") >= LONG_HITS) | (F.col("least") < LONG_PASSAGE)))
     pairs = hits.join(documents, "doc_id").join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
