@@ -10,7 +10,8 @@ import corpus_pipeline
 from storepulse.llm import jobs
 from storepulse.session import shared_dir
 
-SHAPE = "doc_id long, text string, lang string, source string, n_chars long"
+# Three further columns have names that the stages use themselves.
+SHAPE = "doc_id long, text string, lang string, source string, n_chars long, score string, lang_pred string, n_dropped_lines string"
 STEMS = {"aa": ("the", "of", "ing", "tion", "ra", "lo"), "bb": ("ung", "der", "sch", "ei", "ko", "mu")}
 
 
@@ -28,7 +29,7 @@ def folder(spark):
     texts[2:5] = [(f"{text}\n{footer.format(i)}", lang) for i, (text, lang) in enumerate(texts[2:5])]
     texts[10:14] = [(f"{text}\n{footer.format(i)}", lang) for i, (text, lang) in enumerate(texts[10:14], 5)]
     texts += [(" ".join(near), "aa"), texts[1], (f"{words(rng, 'aa', 30)} {item} {words(rng, 'aa', 9)}", "aa"), (None, None), ("", "aa"), ("12 + 34 = 46", None)]
-    rows = [(i, text, lang, "s", len(text or "")) for i, (text, lang) in enumerate(texts)]
+    rows = [(i, text, lang, "s", len(text or ""), "own", "own", "own") for i, (text, lang) in enumerate(texts)]
     path = shared_dir(spark, "pipeline_test")
     spark.createDataFrame(rows, SHAPE).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
@@ -39,12 +40,13 @@ def test_each_stage_drops_its_own_documents_and_keeps_the_rest(spark, folder):
     docs = jobs.table(spark, folder, "documents")
     columns, before, gone = docs.columns, {r.doc_id: r.text for r in docs.collect()}, {}
     for name, stage in corpus_pipeline.STAGES[:4]:
-        found = {r.doc_id: r.text for r in stage(spark, docs, folder).collect()}
-        assert stage(spark, docs, folder).columns == columns
+        kept = stage(spark, docs, folder)
+        found = {r.doc_id: r.text for r in kept.collect()}
+        assert kept.columns == columns and kept.where("score != 'own' OR lang_pred != 'own' OR n_dropped_lines != 'own'").isEmpty()
         gone[name] = sorted(before.keys() - found.keys())
         if name == "line_dedup":
             assert {i for i, text in found.items() if text != before[i]} == {3, 4, *range(10, 14)}
-    assert gone == {"language": [83, 84, 85], "line_dedup": [84], "near_copies": [80, 81], "decontamination": [82]}
+    assert gone == {"language": [83, 84, 85], "line_dedup": [], "near_copies": [80, 81], "decontamination": [82]}
 
 
 def test_the_whole_pipeline_adds_tokens_to_what_all_stages_keep(spark, folder):
