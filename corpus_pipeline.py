@@ -21,8 +21,8 @@ LEAST_CERTAINTY = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a known language; texts without letters and undecided ones go."""
     model = language.fit_languages(docs, read_ranks(jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")))
-    found = language.predict_language(docs, model)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY)).select(docs.columns)
+    found = language.predict_language(docs.select(F.struct("*").alias("document"), "text"), model)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY)).select("document.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +31,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Long lines that only a few documents share stay: those documents are mostly near copies,
     which the next stage finds and drops as a whole only while their text is complete.
     """
-    kept = line_templates.drop_recurring_lines(docs, long_lines=5)
+    kept = line_templates.drop_recurring_lines(docs.select(F.struct("*").alias("document"), "doc_id", "text"), long_lines=5)
     changed = F.col("n_dropped_lines") > 0
-    return (kept.where(~changed | (F.trim("text") != ""))
-            .withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-            .select(docs.columns))
+    n_chars = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("document.n_chars"))
+    new = {"text": F.col("text"), "n_chars": n_chars}
+    return kept.where(~changed | (F.trim("text") != "")).select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add token ids and their number."""
+    """Add token ids and their number, in place of columns named ``token_ids`` and ``n_tokens``."""
     with open(jobs.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         encoded = bpe.encode_texts(docs, file.read())
     return encoded.withColumn("n_tokens", bpe.token_count())
