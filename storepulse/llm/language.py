@@ -165,7 +165,9 @@ def predict_language(df: DataFrame, model: LanguageModel, text: str = "text", ke
         return [pa.array(np.array(known.languages or [UNDETERMINED], object)[best]), pa.array(share)]
 
     lettered = df.withColumn("__lettered", F.coalesce(F.col(quoted(text)).rlike(r"\p{L}"), F.lit(False)))
-    scored = add_columns(lettered, text, "lang_pred string, score double", make, [*columns, "__lettered"])
+    # Pieces were learnt from lower-cased texts, letters beyond A-Z included.
+    lowered = lettered.withColumn("__lowered", F.lower(F.col(quoted(text))))
+    scored = add_columns(lowered, "__lowered", "lang_pred string, score double", make, [*columns, "__lettered"])
     sure = F.col("__lettered") & F.lit(bool(model.languages))
     return scored.withColumns({"lang_pred": F.when(sure, F.col("lang_pred")).otherwise(UNDETERMINED),
                                "score": F.when(sure, F.col("score")).otherwise(0.0)}).drop("__lettered")
