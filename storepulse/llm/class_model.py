@@ -170,10 +170,9 @@ def _join_classes(texts: DataFrame, model: ClassModel, log_next: np.ndarray, lea
             at, units = known.look_up(words, endings)
             of = known.classes[units]
             before = np.append(known.classes[ENDINGS], of[:-1])
-            # A text's end has nothing behind it.
-            after = np.flatnonzero((at[:-1] < len(known.words)) & (words[:-1] != END))
-            common = np.flatnonzero(at < len(known.words))
-            keys = np.concatenate([at[common].astype(np.int64) * 2 * size + before[common], (at[after].astype(np.int64) * 2 + 1) * size + of[after + 1]])
+            # Words with a unit of their own have their class already, text ends included.
+            common = np.flatnonzero(np.append(known.units, 0)[at] < 0)
+            keys = np.concatenate([at[common].astype(np.int64) * 2 * size + before[common], (at[common].astype(np.int64) * 2 + 1) * size + of[common + 1]])
             keys, n = np.unique(keys, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys // (2 * size)), pa.array((keys % (2 * size)).astype(np.int32)), pa.array(n)], names=["word", "near", "n"])
 
@@ -221,13 +220,15 @@ def fit_classes(texts: DataFrame, text: str = "text", classes: int = 48, own_uni
     words, n, units, endings = words[order], n[order], units[order], endings[order]
     size = ENDINGS + 1 + own_units
     model = ClassModel(words, n, units, np.arange(size), int(total[0] or 0), int(total[1]))
-    groups = exchange(_pair_counts(texts, model, np.arange(size)), classes)
+    pairs = _pair_counts(texts, model, np.arange(size))
+    groups = exchange(pairs, classes)
     # The end of a text is a class of its own, and each class is a unit that words can join.
     groups[ENDINGS] = classes
+    member = np.eye(classes + 1)[groups]
+    pairs = member.T @ pairs @ member
     groups = np.append(groups, np.arange(classes))
     model = ClassModel(words, n, units, groups, model.tokens, model.distinct)
     transitions = lambda pairs: np.log10((pairs + 10 * (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))) / (pairs.sum(axis=1, keepdims=True) + 10))
-    pairs = _pair_counts(texts, model, groups)
     # What a class says about its neighbours, apart from how frequent it is itself.
     fit = transitions(pairs) - np.log10((pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs)))
     joined = _join_classes(texts, model, fit, least_neighbours)
