@@ -21,6 +21,8 @@ from storepulse.llm.text import add_columns, column_bytes, hashed_words, quoted
 # Words are scored in blocks of so many bytes, so that no product of piece
 # probabilities leaves the range of a double.
 BLOCK_BYTES = 24
+# Text bytes scored at once; all occurrences of pieces in them take a few hundred times as much.
+SLICE_BYTES = 512 << 10
 UNDETERMINED = "und"
 
 
@@ -167,7 +169,7 @@ def predict_language(df: DataFrame, model: LanguageModel, text: str = "text", ke
     lettered = df.withColumn("__lettered", F.coalesce(F.col(quoted(text)).rlike(r"\p{L}"), F.lit(False)))
     # Pieces were learnt from lower-cased texts, letters beyond A-Z included.
     lowered = lettered.withColumn("__lowered", F.lower(F.col(quoted(text))))
-    scored = add_columns(lowered, "__lowered", "lang_pred string, score double", make, [*columns, "__lettered"])
+    scored = add_columns(lowered, "__lowered", "lang_pred string, score double", make, [*columns, "__lettered"], SLICE_BYTES)
     sure = F.col("__lettered") & F.lit(bool(model.languages))
     return scored.withColumns({"lang_pred": F.when(sure, F.col("lang_pred")).otherwise(UNDETERMINED),
                                "score": F.when(sure, F.col("score")).otherwise(0.0)}).drop("__lettered")
