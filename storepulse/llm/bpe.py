@@ -55,7 +55,7 @@ def chunk_pattern(size: int = sys.maxunicode + 1) -> re.Pattern:
                       f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
 
-def _byte_signs() -> dict[str, int]:
+def byte_signs() -> dict[str, int]:
     """The printable sign that stands for each byte in byte-level vocabularies."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -67,7 +67,7 @@ class BytePairModel:
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        signs = _byte_signs()
+        signs = byte_signs()
         ids = parts["model"]["vocab"]
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parts["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in parts.get("added_tokens", [])}
@@ -152,12 +152,12 @@ class BytePairModel:
         counts = np.concatenate([[0], np.cumsum(token_ends)])[ends] * 4
         return [ids[a:b] for a, b in zip([0, *counts[:-1].tolist()], counts.tolist())]
 
-    def encode(self, texts: list[str], specials: bool = True) -> list[bytes]:
-        """Ids of each text; the special tokens' own strings become their ids, or are plain text without ``specials``."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; the special tokens' own strings become their ids."""
         rows: list[list] = []
         for text in texts:
             find = chunk_pattern(0x110000 if ABOVE_TABLE.search(text) else 0x10000).findall
-            if not specials or self.split is None or not self.split.search(text):
+            if self.split is None or not self.split.search(text):
                 rows.append(find(text))
                 continue
             plain, specials = self.split.split(text), self.split.findall(text)

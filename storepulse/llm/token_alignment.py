@@ -9,22 +9,27 @@ which ids of the two vocabularies correspond.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storepulse.llm.bpe import BytePairModel
+from storepulse.llm.bpe import byte_signs
 from storepulse.llm.text import add_columns, quoted, row_slices
 
 # Text bytes and links that a task handles at once; tokens take far more memory than their text.
 SLICE_BYTES, SLICE_LINKS = 256 << 10, 1 << 20
 
+# How byte-level vocabularies split text before they merge bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 ALIGNED = "n_a long, n_b long, groups string, links array<long>"
 
 
@@ -45,21 +50,30 @@ class Aligner:
     """A byte-level BPE tokenizer (A) beside a piece model with byte fallback (B)."""
 
     def __init__(self, definition: str, model: bytes):
-        self.a = BytePairModel(definition)
+        parts, signs = json.loads(definition), byte_signs()
+        ids = parts["model"]["vocab"]
+        merges = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in parts["model"]["merges"]]
+        if merges != sorted(merges):
+            raise ValueError("The ids of merged tokens must be in the order of their merges")
+        special = {t["content"] for t in parts.get("added_tokens", [])}
+        ranks = {bytes(signs[c] for c in token): number for token, number in ids.items() if token not in special}
+        self.a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.a_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_lengths[list(ranks.values())] = list(map(len, ranks))
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_pieces = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                          for i, name in enumerate(names)]
         self.b_lengths = np.array([len(p) for p in self.b_pieces])
         # Every id as text, before another id of its group, before the other side and before the next group.
-        self.ids = max(len(self.a.pieces), len(names))
+        self.ids = max(len(self.a_lengths), len(names))
         self.names = [f"{i}{sign}" for sign in ",|;" for i in range(self.ids)]
 
     def align(self, text: str, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
         """Groups of one text's ids, and its links; both empty if B doesn't give the text back."""
         if not text or b"".join(map(self.b_pieces.__getitem__, b.tolist())) != b" " + text.encode():
             return "", np.zeros(0, np.int64)
-        a_cuts, b_cuts = common_ends(np.cumsum(self.a.lengths[a]), np.cumsum(self.b_lengths[b]))
+        a_cuts, b_cuts = common_ends(np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]))
         # A group's tokens of B follow those of A, and those of the next group follow them.
         listed = np.zeros(len(a) + len(b), np.int64)
         a_place = np.arange(len(a)) + np.repeat(np.append(0, b_cuts[:-1]), np.diff(a_cuts, prepend=0))
@@ -72,7 +86,7 @@ class Aligner:
     def columns(self, texts: pa.Array) -> list[pa.Array]:
         """The columns of ``ALIGNED`` for a slice of texts."""
         texts = [t or "" for t in texts.to_pylist()]
-        a_side = [np.frombuffer(ids, "<i4") for ids in self.a.encode([f" {t}" for t in texts], specials=False)]
+        a_side = [np.array(self.a.encode_ordinary(f" {t}"), np.int32) for t in texts]
         b_side = [np.array(ids, np.int32) for ids in self.b.encode(texts, num_threads=1)]
         groups, links = zip(*map(self.align, texts, a_side, b_side))
         a_count, b_count = (pa.array([len(ids) if g else 0 for ids, g in zip(side, groups)], pa.int64()) for side in (a_side, b_side))

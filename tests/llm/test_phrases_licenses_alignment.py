@@ -129,7 +129,7 @@ def test_aligned_groups_stand_for_the_same_bytes(spark, nothing):
         assert (r.n_a, r.n_b) == (len(a), len(b)) and links[i] == [(x[-1], y[-1]) for x, y in groups]
         # Groups are as small as can be: no ends meet inside one.
         raw = token_alignment.Aligner(definition, model) if i == 0 else raw
-        ends = [set(np.cumsum([len(pieces[x]) for x in ids]).tolist()) for pieces, ids in ((raw.a.pieces, a), (raw.b_pieces, b))]
+        ends = [set(np.cumsum(lengths[ids]).tolist()) for lengths, ids in ((raw.a_lengths, a), (raw.b_lengths, b))]
         assert len(ends[0] & ends[1]) == len(groups)
         assert r.n_best == sum(count[x] == best[x[1]] for x in links[i]) and r.count_sum == sum(count[x] for x in links[i])
     assert token_alignment.align_tokens(nothing, definition, model).count() == 0
