@@ -12,6 +12,7 @@ counts the survivors exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,10 @@ WORD_BYTES = ~BREAKS
 WORD_BYTES[[9, 32]] = False
 
 # Text bytes for each partition's summary, and text bytes that a task counts before it sends counts on.
-PARTITION_BYTES, BUFFER_BYTES = 32 << 20, 4 << 20
+PARTITION_BYTES, BUFFER_BYTES = 16 << 20, 2 << 20
+# Text bytes whose sequences are hashed at once, keys in one row of counts, and rows that are sent on
+# together. Small rows spare Spark's JVM very large arrays, which it is slow to give back.
+HASHED_BYTES, ROW_KEYS, ROWS_SENT = 1 << 19, 1 << 15, 32
 
 # The filter that tells the second pass what to count: bits for each survivor, up to a largest
 # size. A fuller filter lets more rare sequences through, which the exact count then drops.
@@ -99,40 +103,46 @@ def _summarise(batches: Iterator[pa.RecordBatch], longest: int, parts: int) -> I
     waiting: list[np.ndarray] = []
     size = 0
 
-    def flush() -> pa.RecordBatch:
-        part, keys = _split(np.concatenate(waiting), parts)
-        both, counts = np.unique(part.astype(np.uint64) << np.uint64(32) | keys, return_counts=True)
-        found, first = np.unique(both >> np.uint64(32), return_index=True)
-        spans = list(zip(first.tolist(), [*first[1:].tolist(), len(both)]))
-        packed = [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (both.astype(np.uint32), counts.astype(np.uint32))]
-        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *packed], names=["part", "keys", "counts"])
+    def flush() -> Iterator[pa.RecordBatch]:
+        both = np.concatenate(waiting)
+        waiting.clear()
+        both.sort()
+        first = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
+        counts = np.diff(first, append=len(both)).astype(np.uint32)
+        both = both[first]
+        ends = np.searchsorted(both, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+        keys = both.astype(np.uint32)
+        rows = [(part, a, min(a + ROW_KEYS, end)) for part, (begin, end) in enumerate(pairwise(ends)) for a in range(begin, end, ROW_KEYS)]
+        for at in range(0, len(rows), ROWS_SENT):
+            sent = rows[at:at + ROWS_SENT]
+            packed = [pa.array([x[a:b].tobytes() for _, a, b in sent], pa.binary()) for x in (keys, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array([part for part, _, _ in sent], pa.int64()), *packed], names=["part", "keys", "counts"])
 
     for batch in batches:
         data, bounds = column_bytes(batch.column(0))
         seeds = batch.column(1).to_numpy().view(np.uint64)
-        for first, last in row_slices(bounds):
-            waiting += [hashes for _, hashes, _, _ in sequences(data, bounds[first:last + 1], seeds[first:last], longest)]
+        for first, last in row_slices(bounds, HASHED_BYTES):
+            for _, hashes, _, _ in sequences(data, bounds[first:last + 1], seeds[first:last], longest):
+                part, keys = _split(hashes, parts)
+                waiting.append(part.astype(np.uint64) << np.uint64(32) | keys)
             size += int(bounds[last] - bounds[first])
             if waiting and size >= BUFFER_BYTES:
-                yield flush()
-                waiting, size = [], 0
+                yield from flush()
+                size = 0
     if waiting:
-        yield flush()
+        yield from flush()
 
 
 def _merge(batches: Iterator[pa.RecordBatch], least: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    """Merge the counts of each partition, whose rows follow one another, and keep what can be frequent."""
-    part, summary = None, None
-    kept = lambda: pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([summary.survivors().tobytes()], pa.binary())], names=["part", "keys"])
+    """Merge the counts of each partition, all of whose rows are here, and keep what can be frequent."""
+    summaries: dict[int, FrequentKeys] = {}
     for batch in batches:
-        for number, keys, counts in zip(*batch.columns):
-            if number.as_py() != part:
-                if summary:
-                    yield kept()
-                part, summary = number.as_py(), FrequentKeys(least, capacity)
-            summary.add(np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
-    if summary:
-        yield kept()
+        for part, keys, counts in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+            if part not in summaries:
+                summaries[part] = FrequentKeys(least, capacity)
+            summaries[part].add(np.frombuffer(keys.as_buffer(), np.uint32).copy(), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
+    for part, summary in summaries.items():
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([summary.survivors().tobytes()], pa.binary())], names=["part", "keys"])
 
 
 class Filter:
@@ -184,7 +194,7 @@ def _count(batches: Iterator[pa.RecordBatch], longest: int, known: Filter) -> It
     for batch in batches:
         data, bounds = column_bytes(batch.column(0))
         seeds = batch.column(1).to_numpy().view(np.uint64)
-        for first, last in row_slices(bounds):
+        for first, last in row_slices(bounds, HASHED_BYTES):
             rows, sizes, phrases, counts = [], [], [], []
             for n, hashes, starts, ends in sequences(data, bounds[first:last + 1], seeds[first:last], longest):
                 if n == 1:
@@ -217,7 +227,7 @@ def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text: str
     # A word takes two bytes or more, so this is twice what a partition's expected share of sequences needs.
     capacity = PARTITION_BYTES * longest // least + 1
     counted = texts.mapInArrow(lambda b: _summarise(b, longest, parts), "part long, keys binary, counts binary")
-    dealt = counted.repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("part")
+    dealt = counted.repartitionById(parts, F.col("part").cast("int"))
     survivors = materialize(dealt.mapInArrow(lambda b: _merge(b, least, capacity), "part long, keys binary"), "phrases")
     known = texts.sparkSession.sparkContext.broadcast(_filter(survivors, parts))
     exact = texts.mapInArrow(lambda b: _count(b, longest, known.value), "lang string, size int, phrase string, n long")

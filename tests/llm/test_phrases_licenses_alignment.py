@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,20 @@ def test_summaries_keep_every_frequent_key_with_few_counters():
     assert set(range(40)) <= set(summary.survivors().tolist())
 
 
+def test_counts_travel_in_small_rows_and_merge_in_any_order():
+    rng = random.Random(4)
+    text = "new york " * 300 + " ".join(str(rng.randrange(10**12)) for _ in range(150_000))
+    texts = pa.RecordBatch.from_arrays([pa.array([text]), pa.array([7], pa.int64())], names=["text", "seed"])
+    sent = list(phrases._summarise(iter([texts]), 2, 3))
+    rows = [row for batch in sent for row in batch.to_pylist()]
+    assert max(len(row["keys"]) for row in rows) <= 1 << 17
+    rng.shuffle(rows)
+    kept = [row for batch in phrases._merge(iter([pa.RecordBatch.from_pylist(rows, sent[0].schema)]), 200, 5000) for row in batch.to_pylist()]
+    assert sorted(row["part"] for row in kept) == [0, 1, 2]
+    # "new", "york", "new york" and "york new"
+    assert sum(len(row["keys"]) // 4 for row in kept) == 4
+
+
 def test_licences_are_found_where_they_are_named_or_stated(spark, nothing):
     mit = next(text for label, text in license_scan.NOTICES if label == "mit" and len(text) > 99)
     reworded = mit.replace("free of charge, ", "").replace("deal in", "deal freely in")
