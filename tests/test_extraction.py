@@ -3,11 +3,15 @@ fields are parsed back into those fields. All pages here are made up for the tes
 
 from __future__ import annotations
 
+import gc
 import json
+import tracemalloc
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from storepulse.operators import listings
+from storepulse.operators import html_parse, listings
 
 SCHEMA = "response_id bigint, provider string, http_status int, body string, location string"
 
@@ -90,3 +94,22 @@ def test_repair_needs_one_codec_for_the_whole_text(spark):
     texts = [latin, good.decode("cp1252"), mixed, "Café", windows]
     out = [r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(repair_text(F.col("t"))).collect()]
     assert out[:4] == ["正社員ぁ", "店長", mixed, "Café"]
+
+
+@pytest.mark.parametrize("parse,key,text", [(html_parse.map_search_pages, "response_id", "content"), (html_parse.map_detail_pages, "fetch_id", "html")])
+def test_memory_of_parsing_does_not_grow_with_the_batch(parse, key, text):
+    page = "<html><body>" + card("MQUd2b", "Crew", "today", "/jobs/1", "Acme") * 400 + "</body></html>"
+
+    def peak(pages: int) -> int:
+        batch = pa.RecordBatch.from_pydict({key: range(pages), text: [None, *[page] * (pages - 1)], "run_key": [str(i) for i in range(pages)]})
+        gc.collect()
+        gc.disable()
+        tracemalloc.start()
+        try:
+            seen = [pair for part in parse(iter([batch])) for pair in zip(part[key].to_pylist(), part["run_key"].to_pylist())]
+            assert seen == [(i, str(i)) for i in range(pages)]
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+            gc.enable()
+    assert peak(160) < 1.3 * peak(40)
